@@ -1,0 +1,47 @@
+"""Strict JSON object checks on raw text lines.
+
+Spark's JSON reader is lenient (it accepts single quotes, NaN and text after the object),
+so telling valid lines from malformed ones needs a strict parser. This is a vectorised
+pandas UDF over Arrow batches: one call per batch, the standard library parser per line.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql.functions import pandas_udf
+
+# Executors need not have this package installed: the helper's code travels with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _no_constants(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def object_keys(text: str | None) -> list[str] | None:
+    """Top-level keys of ``text`` if it is exactly one JSON object (RFC 8259), optionally
+    surrounded by white space; None otherwise."""
+    if text is None:
+        return None
+    try:
+        value = json.loads(text, parse_constant=_no_constants)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(value, dict):
+        return None
+    return list(value.keys())
+
+
+@pandas_udf("array<string>")
+def _object_keys_udf(lines: pd.Series) -> pd.Series:
+    return lines.map(object_keys)
+
+
+def json_object_keys(line: Column) -> Column:
+    """Top-level keys of a line holding exactly one JSON object; NULL for any other text."""
+    return _object_keys_udf(line)

@@ -60,6 +60,9 @@ def read_json(
     elif values_as_text:
         reader = reader.option("primitivesAsString", "true")
     df = reader.json(path)
+    if schema is None and CORRUPT in df.columns:
+        # Inference sorts fields by name; keep the data columns first.
+        df = df.select(*[c for c in df.columns if c != CORRUPT], CORRUPT)
     return with_lineage(df) if lineage else df
 
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 # Executors need not have this package installed: the helper's code travels with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,7 +38,7 @@ def object_keys(text: str | None) -> list[str] | None:
     return list(value.keys())
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def _object_keys_udf(lines: pd.Series) -> pd.Series:
     return lines.map(object_keys)
 

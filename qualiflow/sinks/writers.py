@@ -89,4 +89,5 @@ def write_report(report: DataFrame, path: str) -> None:
 
     Write it after the row sinks: a present report marks a finished run.
     """
-    write_rows(report, path, "json", files=1)
+    # A report is one row: coalescing avoids a shuffle and still gives a single file.
+    write_rows(report.coalesce(1), path, "json")

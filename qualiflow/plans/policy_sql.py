@@ -283,3 +283,28 @@ WITH r AS (SELECT * FROM ({POLICY_ERRORS})),
      m AS (SELECT feed_file, map(list(error), list(n)) AS error_types FROM e GROUP BY feed_file)
 SELECT f.*, coalesce(m.error_types, map([], [])) AS error_types FROM f LEFT JOIN m USING (feed_file)
 """
+
+# Rows accepted by the policy store spec (the six standard rules and a premium within
+# 0..100000, NaN failing), plates standardised, reduced to the latest version of each policy.
+UPSERT_VALID_POLICIES_SQL = f"""
+WITH ok AS (
+  SELECT policy_number, driver_age, {STANDARDIZED_PLATE_SQL} AS plate_number, start_date, premium,
+         feed_file, landed_at, emitted_at
+  FROM ({POLICY_ERRORS})
+  WHERE NOT failed AND policy_number IS NOT NULL AND NOT coalesce(isnan(premium) OR premium < 0.0 OR premium > 100000, false))
+SELECT * FROM ok
+QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY emitted_at DESC NULLS LAST, landed_at DESC NULLS LAST,
+  feed_file DESC NULLS LAST, plate_number DESC NULLS LAST, driver_age DESC NULLS LAST, start_date DESC NULLS LAST,
+  premium DESC NULLS LAST) = 1
+"""
+
+ENRICH_BY_FLAGS_SQL = f"""
+SELECT policy_number, driver_age,
+       CASE WHEN failed THEN plate_number ELSE {STANDARDIZED_PLATE_SQL} END AS plate_number,
+       start_date, premium, feed_file, landed_at, emitted_at, validation_errors,
+       '2024-01-01 00:00:00' AS ingestion_dt,
+       sha256(coalesce(policy_number, '') || '||2024-01-01 00:00:00||') AS ingestion_id,
+       CASE WHEN failed THEN NULL ELSE {AGE_BAND_SQL} END AS driver_age_bucket,
+       CASE WHEN failed THEN 'KO' ELSE 'OK' END AS outcome
+FROM ({POLICY_ERRORS})
+"""

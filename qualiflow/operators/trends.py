@@ -22,7 +22,7 @@ PLACEHOLDER_POLICY = "0000000000"
 
 
 def invalid_flags(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``df`` with a boolean ``invalid`` column (true when any rule fails)."""
+    """``df`` with a boolean ``_invalid`` column (true when any rule fails)."""
     checked, checks = compile_checks(df, rules)
     return checked.select("*", any_failed(checks).alias("_invalid"))
 

@@ -6,8 +6,10 @@ The plan is one annotated frame per side::
                                                                  +-> KO -> sink
                                                                  +-> report -> sink (last)
 
-Each row sink reads the source once, keeps its side and writes in parallel; nothing is
-cached. The report needs no pass of its own: the counts are gathered as metrics of the two
+Each row sink keeps its side of the source and writes in parallel. Text sources (JSON,
+CSV) are parsed once and kept (memory and disk) for the two sinks; Parquet sources are
+scanned per sink, which is cheaper than caching them. A lost cached block is recomputed
+from the source. The report needs no pass of its own: the counts are gathered as metrics of the two
 writes (``DataFrame.observe``), which Spark applies once per successful task, so retried
 tasks or lost executors do not double count. Overlapping paths and unknown formats are
 refused before anything is read or written.
@@ -21,8 +23,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.enrich import enrich, format_run_time
 from ..operators.report import REPORT_SCHEMA, messages, quality_report, report_from_counts
@@ -76,8 +80,10 @@ def write_prepared(
     ko_metrics = [F.count(F.lit(1)).alias("rows")] + [
         F.count_if(c.failed).alias(f"f{i}") for i, c in enumerate(checks)
     ]
+    # The rule predicates read only input columns, which KO enrichment leaves unchanged, so
+    # the metrics can sit on the enriched frame.
     write_rows(prepared.ok.observe(ok_obs, F.count(F.lit(1)).alias("rows")), ok_path, fmt)
-    write_rows(_observe_before_enrichment(prepared.ko, ko_obs, ko_metrics), ko_path, fmt)
+    write_rows(prepared.ko.observe(ko_obs, *ko_metrics), ko_path, fmt)
     ok_m, ko_m = ok_obs.get, ko_obs.get
     failures = {m: 0 for m in messages(checks)}
     for i, c in enumerate(checks):
@@ -88,12 +94,6 @@ def write_prepared(
     return report
 
 
-def _observe_before_enrichment(ko: DataFrame, obs: Observation, metrics) -> DataFrame:
-    # The rule predicates read only input columns, which KO enrichment leaves unchanged,
-    # so the metrics can sit on the enriched frame.
-    return ko.observe(obs, *metrics)
-
-
 @dataclass
 class RunResult:
     dataflow: str
@@ -141,11 +141,17 @@ def run_dataflow(
     run_time: datetime | str | None = None,
     root: str | None = None,
     source: str | DataFrame | None = None,
+    source_schema: StructType | None = None,
+    persist: bool | None = None,
 ) -> RunResult:
     """Run one spec: refuse unsafe specs, read, validate, enrich, write OK, KO, then the report.
 
     ``root`` re-roots the spec's URIs (for example into a scratch or test folder);
     ``source`` replaces the spec's source with another path or an already-read frame.
+    ``source_schema`` declares the JSON source's fields (all read as text), which skips the
+    schema inference pass over the data. ``persist`` keeps the parsed source between the
+    two row sinks; by default it does so for text formats (JSON, CSV), whose parsing costs
+    more than caching, and not for Parquet, whose scans are cheap and pruned.
     Returns the rows written (with ``outcome``) as a lazy frame and the report.
     """
     spec.check_runnable()
@@ -154,11 +160,20 @@ def run_dataflow(
     if isinstance(source, DataFrame):
         df = source
     else:
-        df = read_dataflow_source(spark, spec, source if source is not None else where(spec.source_path))
-    prepared = prepare(df, spec.rules, spec.flags, run_date)
-    report = write_prepared(
-        spark, prepared, where(spec.ok_sink), where(spec.ko_sink), where(spec.report_path), spec.writer_format
-    )
+        path = source if source is not None else where(spec.source_path)
+        df = read_dataflow_source(spark, spec, path, source_schema)
+    if persist is None:
+        persist = not isinstance(source, DataFrame) and spec.reader_format != "parquet"
+    if persist:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prepared = prepare(df, spec.rules, spec.flags, run_date)
+        report = write_prepared(
+            spark, prepared, where(spec.ok_sink), where(spec.ko_sink), where(spec.report_path), spec.writer_format
+        )
+    finally:
+        if persist:
+            df.unpersist()
     return RunResult(spec.name, "done", prepared.rows(), report)
 
 
@@ -198,10 +213,9 @@ def run_all_dataflows(
             res = run_dataflow(spark, spec, run_date, root, (sources or {}).get(spec.name))
             r = res.report.first()
             out.append((spec.name, "done", r["records_loaded"], r["valid"], r["invalid"], r["error_types"]))
-        except Exception as e:  # one failing spec must not stop the others
+        except Exception:  # one failing spec must not stop the others
             log.exception("dataflow %s failed", spec.name)
             out.append((spec.name, "failed", None, None, None, None))
-            _ = e
     return spark.createDataFrame(out, SUMMARY_SCHEMA)
 
 

@@ -77,7 +77,8 @@ def infer_rule_candidates(
                     out.append((f.name, "between", None, _fmt(lo), _fmt(hi), None, 1.0 - 2 * tail))
         shapes = frequent_shapes(accepted, min_shape_share, plate_column).collect()
         if shapes:
-            total_plates = accepted.where(F.col(plate_column).isNotNull()).count()
+            plate_index = [f.name for f in fields].index(plate_column)
+            total_plates = stats[f"nn{plate_index}"]
             covered = sum(r["rows_estimate"] for r in shapes)
             ordered = sorted(shapes, key=lambda r: (-r["rows_estimate"], r["shape"]))
             pattern = "^(" + "|".join(shape_regex(r["shape"]) for r in ordered) + ")$"

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -195,27 +196,32 @@ def run_all_dataflows(
     run_time: datetime | str | None = None,
     root: str | None = None,
     sources: dict[str, str] | None = None,
+    max_parallel: int = 4,
 ) -> DataFrame:
     """Run every spec with one shared run time; one summary row per spec.
 
     A refused spec (unknown source format, overlapping paths) writes nothing and has NULL
-    counts; a failing spec is reported as ``failed`` and does not stop the others.
+    counts; a failing spec is reported as ``failed`` and does not stop the others. Specs
+    are independent, so up to ``max_parallel`` of them run at once: their jobs share the
+    cluster instead of leaving it idle while the driver plans each run.
     """
     run_date = format_run_time(run_time)
-    out = []
-    for spec in specs:
+
+    def one(spec: Dataflow):
         reason = refusal_reason(spec)
         if reason is not None:
             log.warning("refused: %s", reason)
-            out.append((spec.name, "refused", None, None, None, None))
-            continue
+            return (spec.name, "refused", None, None, None, None)
         try:
             res = run_dataflow(spark, spec, run_date, root, (sources or {}).get(spec.name))
             r = res.report.first()
-            out.append((spec.name, "done", r["records_loaded"], r["valid"], r["invalid"], r["error_types"]))
+            return (spec.name, "done", r["records_loaded"], r["valid"], r["invalid"], r["error_types"])
         except Exception:  # one failing spec must not stop the others
             log.exception("dataflow %s failed", spec.name)
-            out.append((spec.name, "failed", None, None, None, None))
+            return (spec.name, "failed", None, None, None, None)
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        out = list(pool.map(one, specs))
     return spark.createDataFrame(out, SUMMARY_SCHEMA)
 
 

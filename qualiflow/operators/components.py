@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import checkpoint_root
+
 U, V = "u", "v"
 
 
@@ -52,6 +54,7 @@ def _is_star_forest(e: DataFrame) -> bool:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns u, v, undirected), where the
     component is the least node of its connected component."""
+    checkpoint_root(edges.sparkSession)
     e = edges.select(U, V).where(F.col(U) != F.col(V)).distinct().checkpoint()
     for _ in range(max_rounds):
         e = small_star(large_star(e)).checkpoint()

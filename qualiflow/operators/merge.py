@@ -49,8 +49,8 @@ class KeyedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
-        """Committed snapshot numbers, ascending."""
+    def _listed(self) -> list[tuple[int, bool]]:
+        """(number, committed) of every snapshot folder, ascending."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
@@ -59,10 +59,14 @@ class KeyedTable:
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(name[2:]))
+                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+                out.append((int(name[2:]), committed))
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        """Committed snapshot numbers, ascending."""
+        return [n for n, committed in self._listed() if committed]
+
     def _version_path(self, n: int) -> str:
         return f"{self.path}/v={n:08d}"
 
@@ -74,7 +78,9 @@ class KeyedTable:
         """Insert new keys and replace older versions; returns the new snapshot."""
         current = self.read()
         merged_input = batch if current is None else current.unionByName(batch.select(*current.columns))
-        v = self.versions()
-        nxt = self._version_path((v[-1] if v else 0) + 1)
+        # A merge that died before committing leaves a folder without _SUCCESS; it is never
+        # read and its number is skipped.
+        listed = self._listed()
+        nxt = self._version_path((listed[-1][0] if listed else 0) + 1)
         latest_per_key(merged_input, self.key, self.order).write.mode("errorifexists").parquet(nxt)
         return self.spark.read.parquet(nxt)

@@ -78,3 +78,17 @@ def test_latest_per_key_keeps_columns(spark):
     out = latest_per_key(df, "k", ["n"]).orderBy("k").collect()
     assert [tuple(r) for r in out] == [("a", 2, "y"), ("b", None, "z")]
     assert F is not None
+
+
+def test_uncommitted_snapshot_is_skipped(spark, scratch):
+    import datetime as dt
+    import os
+
+    table = KeyedTable(spark, f"{scratch}/t", "k", ["t", "v"])
+    table.merge(_batch(spark, [("p1", dt.datetime(2026, 1, 1), 1.0)]))
+    # A merge that died mid-write: a snapshot folder without its commit marker.
+    os.makedirs(f"{scratch}/t/v=00000002")
+    assert table.versions() == [1]
+    out = table.merge(_batch(spark, [("p1", dt.datetime(2026, 1, 2), 2.0)]))
+    assert table.versions() == [1, 3]
+    assert [r["v"] for r in out.collect()] == [2.0]

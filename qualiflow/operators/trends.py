@@ -121,3 +121,31 @@ def anomalous_files(df: DataFrame, rules: Sequence[Rule], sigmas: float = 3.0) -
     return rates.where((s > 0) & (F.col("reject_rate") > m + F.lit(sigmas) * s)).select(
         "feed_file", "records_loaded", "reject_rate", ((F.col("reject_rate") - m) / s).alias("z")
     )
+
+
+def broker_quality_trend(df: DataFrame, rules: Sequence[Rule], days: int = 7) -> DataFrame:
+    """Per broker and landing day: rows, invalid rows, the day's reject rate, the broker's
+    reject rate over the ``days`` days before (NULL without earlier rows) and the change.
+
+    Counts are aggregated per broker and day first; the window then runs per broker over
+    at most one row per calendar day, so a broker sending a third of all rows costs no more
+    than any other.
+    """
+    flagged = invalid_flags(df, rules)
+    daily = flagged.groupBy(broker_of(F.col("feed_file")).alias("broker"), F.to_date("landed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("records_loaded"), F.count_if(F.col("_invalid")).alias("invalid")
+    )
+    before = Window.partitionBy("broker").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    loaded_before = F.sum("records_loaded").over(before)
+    invalid_before = F.sum("invalid").over(before)
+    rate = F.col("invalid") / F.col("records_loaded")
+    trailing = F.when(loaded_before > 0, invalid_before / loaded_before)
+    return daily.select(
+        "broker",
+        "day",
+        "records_loaded",
+        "invalid",
+        rate.alias("reject_rate"),
+        trailing.alias("trailing_reject_rate"),
+        (rate - trailing).alias("rate_change"),
+    )

@@ -224,6 +224,11 @@ def reject_rate_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return trends.reject_rate_moving_average(_policies(spark, folder), RULES, 7)
 
 
+def broker_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each broker's daily reject rate against its own rate over the seven days before."""
+    return trends.broker_quality_trend(_policies(spark, folder), RULES, 7)
+
+
 def anomalous_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose reject rate is more than three standard deviations above the mean."""
     return trends.anomalous_files(_policies(spark, folder), RULES, 3.0)

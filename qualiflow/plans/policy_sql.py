@@ -308,3 +308,20 @@ SELECT policy_number, driver_age,
        CASE WHEN failed THEN 'KO' ELSE 'OK' END AS outcome
 FROM ({POLICY_ERRORS})
 """
+
+BROKER_QUALITY_TREND_SQL = f"""
+WITH d AS (
+  SELECT nullif(regexp_extract(feed_file, '/landing/brokers/([^/]+)/', 1), '') AS broker,
+         CAST(landed_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS records_loaded,
+         CAST(count_if(failed) AS BIGINT) AS invalid
+  FROM ({POLICY_ERRORS}) GROUP BY 1, 2),
+t AS (
+  SELECT a.broker, a.day, a.records_loaded, a.invalid, sum(b.records_loaded) AS nb, sum(b.invalid) AS ib
+  FROM d a LEFT JOIN d b
+    ON b.broker IS NOT DISTINCT FROM a.broker AND b.day >= a.day - 7 AND b.day < a.day
+  GROUP BY 1, 2, 3, 4)
+SELECT broker, day, records_loaded, invalid, invalid / records_loaded AS reject_rate,
+       CASE WHEN nb > 0 THEN ib / nb END AS trailing_reject_rate,
+       invalid / records_loaded - CASE WHEN nb > 0 THEN ib / nb END AS rate_change
+FROM t
+"""

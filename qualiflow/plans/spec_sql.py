@@ -61,3 +61,18 @@ SELECT feed_file, keys,
        list_sort(list_filter(expected, lambda x: NOT list_contains(keys, x))) AS missing_keys
 FROM e
 """
+
+# Policy numbers on one side only: valid motor JSON lines or the policy store.
+FEED_RECONCILIATION_SQL = """
+WITH feed AS (
+  SELECT DISTINCT CASE WHEN length(line_text) > 0 AND json_valid(line_text)
+                       THEN CASE WHEN json_type(line_text) = 'OBJECT'
+                                 THEN json_extract_string(line_text, '$.policy_number') END END AS policy_number
+  FROM feed_lines WHERE starts_with(feed_file, 'file:///landing/motor/')),
+store AS (SELECT DISTINCT policy_number FROM policy_records WHERE policy_number IS NOT NULL)
+SELECT coalesce(f.policy_number, s.policy_number) AS policy_number,
+       f.policy_number IS NOT NULL AS in_feed, s.policy_number IS NOT NULL AS in_store
+FROM (SELECT * FROM feed WHERE policy_number IS NOT NULL) f
+FULL OUTER JOIN store s ON f.policy_number = s.policy_number
+WHERE f.policy_number IS NULL OR s.policy_number IS NULL
+"""

@@ -44,6 +44,7 @@ CASES = [
     (q.top_offending_values, sql.TOP_OFFENDING_VALUES_SQL),
     (q.column_profile, sql.COLUMN_PROFILE_SQL),
     (q.quality_by_file, sql.QUALITY_BY_FILE_SQL),
+    (q.broker_quality_trend, sql.BROKER_QUALITY_TREND_SQL),
 ]
 
 

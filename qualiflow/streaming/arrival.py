@@ -13,7 +13,6 @@ import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.report import count_columns, error_map
@@ -25,10 +24,23 @@ from ..spec import Dataflow
 log = logging.getLogger(__name__)
 
 
-def stream_source(spark: SparkSession, spec: Dataflow, path: str, schema: StructType) -> DataFrame:
-    """The spec's source as a stream with a declared schema and lineage captured at the scan."""
+# Files per micro-batch: bounds what one batch reads and keeps while both sinks are written.
+MAX_FILES_PER_BATCH = 1000
+
+
+def stream_source(
+    spark: SparkSession, spec: Dataflow, path: str, schema: StructType, max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The spec's source as a stream with a declared schema and lineage captured at the scan.
+
+    At most ``max_files`` new files go into one micro-batch; a backlog is worked off in
+    several batches (``availableNow`` honours the limit)."""
     fmt = spec.reader_format
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", max_files)
+    )
     if fmt == "json":
         df = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).json(path)
     elif fmt == "parquet":
@@ -51,6 +63,7 @@ def ingest_on_arrival(
     source: str | None = None,
     clock=None,
     wait: bool = True,
+    max_files: int = MAX_FILES_PER_BATCH,
 ):
     """Process every file that has landed and not been processed yet, then stop.
 
@@ -61,7 +74,7 @@ def ingest_on_arrival(
     spec.check_runnable()
     where = uri_mapper(root)
     clock = clock or (lambda: datetime.now(timezone.utc))
-    stream = stream_source(spark, spec, source or where(spec.source_path), schema)
+    stream = stream_source(spark, spec, source or where(spec.source_path), schema, max_files)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -98,6 +111,7 @@ def running_quality_report(
     root: str | None = None,
     source: str | None = None,
     wait: bool = True,
+    max_files: int = MAX_FILES_PER_BATCH,
 ):
     """Keep running totals (loaded, valid, invalid, message map) over landed files.
 
@@ -106,7 +120,7 @@ def running_quality_report(
     current totals.
     """
     where = uri_mapper(root)
-    stream = stream_source(spark, spec, source or where(spec.source_path), schema)
+    stream = stream_source(spark, spec, source or where(spec.source_path), schema, max_files)
     checked, checks = compile_checks(stream, spec.rules)
     totals = checked.agg(*count_columns(checks)).select(
         "records_loaded", "valid", "invalid", error_map(checks).alias("error_types")

@@ -89,3 +89,14 @@ def test_stream_dedup_and_hourly_windows(spark, scratch):
     got = {r["window_start"].hour: r["error_types"] for r in spark.table("hourly_t").collect()}
     assert got[10] == {"driver_age is missing": 2, "plate_number not match ^[A-Z0-9-]+$": 2}
     assert got[11] == {"driver_age not in [18,100]": 1, "plate_number is missing": 1, "plate_number is empty": 1}
+
+
+def test_backlog_is_split_into_bounded_batches(spark, scratch):
+    spec = Dataflow.from_json(SPEC)
+    for i in range(3):
+        _land(scratch, f"landing/motor/d{i}/f.json", SAMPLE_LINES)
+    q = ingest_on_arrival(spark, spec, SCHEMA, scratch + "/_ckpt", root=scratch, max_files=1)
+    assert q.lastProgress is not None
+    batches = sorted(p for p in os.listdir(scratch + "/lake/ko") if p.startswith("batch_id="))
+    assert len(batches) == 3
+    assert _read(spark, scratch + "/lake/ko").count() == 12

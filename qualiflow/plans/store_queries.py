@@ -64,17 +64,37 @@ def reingest_rejected(spark: SparkSession, folder: str) -> DataFrame:
     return second.rows
 
 
+def month_starts(df: DataFrame, column: str) -> list[datetime]:
+    """First instants of the calendar months spanned by ``column`` (one small aggregate)."""
+    span = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if span["lo"] is None:
+        return []
+    out, m = [], span["lo"].replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    while m <= span["hi"]:
+        out.append(m)
+        m = m.replace(year=m.year + (m.month == 12), month=m.month % 12 + 1)
+    return out
+
+
 def upsert_valid_policies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge accepted policy rows (plates standardised) into a current-policy table keyed by
-    policy number, one landing month per batch."""
+    policy number, one landing month per batch.
+
+    Each batch is a range predicate on landed_at, which reaches the Parquet scan and skips
+    row groups outside the month.
+    """
     spec = _spec(spark, folder, "policy_store")
-    ok = prepare(policy_records(spark, folder), spec.rules, spec.flags, FIXED_RUN_TIME).ok.select(*POLICY_COLUMNS)
+    feed = policy_records(spark, folder)
     store = KeyedTable(spark, target or new_folder(spark, "current_policies"), "policy_number", LATEST_VERSION_ORDER)
-    months = [r[0] for r in ok.select(F.date_trunc("month", "landed_at").alias("m")).distinct().orderBy("m").collect()]
+    starts = month_starts(feed, "landed_at")
     result = None
-    for m in months:
-        result = store.merge(ok.where(F.date_trunc("month", "landed_at") == F.lit(m)))
-    return result if result is not None else ok.limit(0)
+    for lo, hi in zip(starts, starts[1:] + [None]):
+        month = feed.where(F.col("landed_at") >= F.lit(lo.isoformat(" ")).cast("timestamp_ntz"))
+        if hi is not None:
+            month = month.where(F.col("landed_at") < F.lit(hi.isoformat(" ")).cast("timestamp_ntz"))
+        ok = prepare(month, spec.rules, spec.flags, FIXED_RUN_TIME).ok.select(*POLICY_COLUMNS)
+        result = store.merge(ok)
+    return result if result is not None else feed.limit(0)
 
 
 def _ko(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from .plans.dataflow import run_dataflow
+from .session import apply_missing
 from .spec import SpecError, load_json_spec
 
 
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
             logging.warning("running the first of %d dataflows; use --name to choose", len(specs))
         spec = specs[0]
     spark = SparkSession.builder.appName(f"qualiflow-{spec.name}").getOrCreate()
+    apply_missing(spark)
     try:
         result = run_dataflow(spark, spec, root=args.root)
         row = result.report.first().asDict()

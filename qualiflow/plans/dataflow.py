@@ -33,7 +33,7 @@ from ..operators.enrich import enrich, format_run_time
 from ..operators.report import REPORT_SCHEMA, messages, quality_report, report_from_counts
 from ..operators.validate import Check, validate
 from ..sinks.writers import write_report, write_rows
-from ..sources.readers import CORRUPT, read_source
+from ..sources.readers import CORRUPT, read_source, read_written
 from ..spec import Dataflow, Flags, Rule, SpecError
 
 log = logging.getLogger(__name__)
@@ -175,7 +175,12 @@ def run_dataflow(
     finally:
         if persist:
             df.unpersist()
-    return RunResult(spec.name, "done", prepared.rows(), report)
+    # The rows returned are read back from what was written, with the written schema,
+    # instead of being parsed, validated and hashed again.
+    fmt = spec.writer_format
+    ok = read_written(spark, where(spec.ok_sink), fmt, prepared.ok.schema).withColumn(OUTCOME, F.lit("OK"))
+    ko = read_written(spark, where(spec.ko_sink), fmt, prepared.ko.schema).withColumn(OUTCOME, F.lit("KO"))
+    return RunResult(spec.name, "done", ok.unionByName(ko, allowMissingColumns=True), report)
 
 
 def refusal_reason(spec: Dataflow) -> str | None:

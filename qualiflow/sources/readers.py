@@ -106,3 +106,19 @@ def read_source(
     if name == "parquet":
         return read_parquet(spark, path, lineage=lineage)
     return read_csv(spark, path, lineage=lineage)
+
+
+def read_written(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
+    """Read back a folder this engine wrote, with the schema it was written with.
+
+    For JSON Lines, fields left out (NULL) come back as NULL and a ``_corrupt_record``
+    field written as data stays data (the reader's own malformed-line column is renamed).
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    return (
+        spark.read.schema(schema)
+        .option("columnNameOfCorruptRecord", "_unparsed_line_")
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+        .json(path)
+    )

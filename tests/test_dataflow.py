@@ -180,3 +180,12 @@ def test_run_all_counts_each_spec_and_refuses_unsafe_ones(spark, scratch):
     assert out["bad"]["status"] == "refused" and out["bad"]["records_loaded"] is None
     assert (out["raw"]["valid"], out["raw"]["invalid"], out["raw"]["error_types"]) == (5, 0, {})
     assert (out["motor-ingestion"]["valid"], out["motor-ingestion"]["invalid"]) == (1, 4)
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+def test_empty_side_reads_back_as_no_rows(spark, scratch, fmt):
+    _land(scratch, "landing/motor/d1/a.json", SAMPLE_LINES)
+    spec = Dataflow.from_json({**SPEC, "validations": [], "sinks": {**SPEC["sinks"], "format": fmt}})
+    rows = run_dataflow(spark, spec, RUN, root=scratch).rows.collect()
+    assert len(rows) == 5 and all(r["outcome"] == "OK" for r in rows)
+    assert all(r["validation_errors"] == [] for r in rows)

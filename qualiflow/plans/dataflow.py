@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.enrich import enrich, format_run_time
-from ..operators.report import REPORT_SCHEMA, messages, quality_report, report_from_counts
+from ..operators.report import REPORT_SCHEMA, messages, report_from_counts
 from ..operators.validate import Check, validate
 from ..sinks.writers import write_report, write_rows
 from ..sources.readers import CORRUPT, read_source, read_written
@@ -208,7 +208,7 @@ def run_all_dataflows(
     A refused spec (unknown source format, overlapping paths) writes nothing and has NULL
     counts; a failing spec is reported as ``failed`` and does not stop the others. Specs
     are independent, so up to ``max_parallel`` of them run at once: their jobs share the
-    cluster instead of leaving it idle while the driver plans each run.
+    cluster instead of leaving it idle while the Spark driver plans each run.
     """
     run_date = format_run_time(run_time)
 
@@ -230,11 +230,6 @@ def run_all_dataflows(
     return spark.createDataFrame(out, SUMMARY_SCHEMA)
 
 
-def report_of(df: DataFrame, rules: Sequence[Rule], run_time: datetime | str | None = None) -> DataFrame:
-    """The quality report of a frame without writing anything (one aggregate)."""
-    return quality_report(df, rules, run_time)
-
-
 __all__ = [
     "CORRUPT",
     "OUTCOME",
@@ -244,7 +239,6 @@ __all__ = [
     "prepare",
     "read_dataflow_source",
     "refusal_reason",
-    "report_of",
     "run_all_dataflows",
     "run_dataflow",
     "uri_mapper",

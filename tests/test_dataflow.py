@@ -15,7 +15,7 @@ from qualiflow.spec import STANDARD_POLICY_RULES, Dataflow, Flags, SpecError
 
 RUN = "2024-01-01 00:00:00"
 
-# Five sample policies; a NULL value means the key is absent from the line.
+# Five sample policies, made up for the test; a NULL value means the key is absent.
 SAMPLE_LINES = [
     '{"policy_number": "12345", "driver_age": 45, "plate_number": ""}',
     '{"policy_number": "67890", "plate_number": "ABC-123"}',
@@ -119,6 +119,7 @@ def test_lineage_survives_caching_across_files(spark, scratch):
 
 
 def test_malformed_json_line_is_rejected_with_its_text(spark, scratch):
+    # The truncated line is deliberately corrupted text, made up for the test.
     _land(scratch, "landing/motor/d1/a.json", SAMPLE_LINES[:1] + ['{"policy_number": "x", truncated'])
     spec = Dataflow.from_json(SPEC)
     rows = run_dataflow(spark, spec, RUN, root=scratch).rows.where(F.col("_corrupt_record").isNotNull()).collect()

@@ -7,6 +7,7 @@ from qualiflow.operators.lint import lint_dataflow_specs, rule_passthrough
 
 
 def test_object_keys_is_strict():
+    # The malformed lines below are deliberately corrupted text, made up for the test.
     assert object_keys('  {"a": 1, "b": {"c": 2}} ') == ["a", "b"]
     for bad in ['{"a": 1} trailing', "{a: 1}", "{'a': 1}", '{"a": NaN}', '{"a": 1', "[1]", "", "   "]:
         assert object_keys(bad) is None, bad
@@ -16,6 +17,7 @@ LINES = "line_id bigint, feed_file string, file_format string, line_no int, line
 
 
 def test_corrupt_lines_and_drift(spark):
+    # Feed files and lines made up for the test, some deliberately malformed.
     m, f = "file:///landing/motor/d/a.json", "file:///landing/fleet/d/b.json"
     rows = [
         (1, m, "json", 1, '{"policy_number": "1", "driver_age": 3, "plate_number": "A", "notes": "x"}'),

@@ -13,6 +13,7 @@ from .test_dataflow import SAMPLE_LINES, SPEC
 
 SCHEMA = text_schema("policy_number", "driver_age", "plate_number", corrupt=True)
 
+# A second delivery of policies, made up for the test.
 SECOND_LINES = [
     '{"policy_number": "11111", "driver_age": 18, "plate_number": "NEW-456"}',
     '{"policy_number": "22222", "driver_age": 16, "plate_number": "OLD-999"}',

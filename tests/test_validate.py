@@ -12,7 +12,7 @@ from qualiflow.spec import STANDARD_POLICY_RULES, Rule
 
 POLICIES = "policy_number string, driver_age bigint, plate_number string"
 
-# The five sample policies and their expected outcome under the standard rules.
+# Five sample policies, made up for the test, and their outcome under the standard rules.
 SAMPLE = [
     ("12345", 45, "", ["plate_number is empty", "plate_number not match ^[A-Z0-9-]+$"]),
     ("67890", None, "ABC-123", ["driver_age is missing"]),

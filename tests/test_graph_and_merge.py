@@ -4,7 +4,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from qualiflow.operators.components import connected_components
 from qualiflow.operators.merge import KeyedTable, latest_per_key
@@ -77,7 +76,6 @@ def test_latest_per_key_keeps_columns(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", None, "z")], "k string, n int, s string")
     out = latest_per_key(df, "k", ["n"]).orderBy("k").collect()
     assert [tuple(r) for r in out] == [("a", 2, "y"), ("b", None, "z")]
-    assert F is not None
 
 
 def test_uncommitted_snapshot_is_skipped(spark, scratch):

@@ -4,7 +4,6 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from qualiflow.operators.report import error_histogram, quality_report, record_counts
 from qualiflow.operators.validate import backfill_missing_fields, collect_errors, validate
@@ -135,4 +134,3 @@ def test_counts_use_one_aggregate_without_keyed_shuffle(spark, data_root):
     df = spark.read.parquet(f"{data_root}/sf0.001/policy_records.parquet")
     plan = quality_report(df, STANDARD_POLICY_RULES)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan
-    assert F is not None

@@ -41,7 +41,12 @@ def hourly_error_counts(stream: DataFrame, rules=STANDARD_POLICY_RULES, time_col
     )
 
 
-def _run_to_folder(df: DataFrame, mode: str, target: str, checkpoint: str) -> None:
+def run_to_folder(df: DataFrame, mode: str, target: str, checkpoint: str) -> None:
+    """Run a stream over all available input into a Parquet folder, then stop.
+
+    ``append`` uses the exactly-once file sink; ``complete`` replaces the folder with the
+    full result after each batch. Progress and state stay in ``checkpoint``.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite" if mode == "complete" else "append").parquet(target)
 
@@ -56,7 +61,7 @@ def streaming_hourly_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Failure messages counted per landing hour while the feed streams in."""
     work = new_folder(spark, "hourly_errors")
     counts = hourly_error_counts(policy_stream(spark, folder))
-    _run_to_folder(counts, "complete", work + "/out", work + "/checkpoint")
+    run_to_folder(counts, "complete", work + "/out", work + "/checkpoint")
     return spark.read.parquet(work + "/out").select("window_start", F.explode("error_types").alias("error", "count"))
 
 
@@ -84,5 +89,5 @@ def drop_redelivered(stream: DataFrame, columns=POLICY_COLUMNS) -> DataFrame:
 def streaming_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     """The policy feed streamed with re-delivered identical rows dropped."""
     work = new_folder(spark, "dedup")
-    _run_to_folder(drop_redelivered(policy_stream(spark, folder)), "append", work + "/out", work + "/checkpoint")
+    run_to_folder(drop_redelivered(policy_stream(spark, folder)), "append", work + "/out", work + "/checkpoint")
     return spark.read.parquet(work + "/out")

@@ -101,3 +101,21 @@ def test_backlog_is_split_into_bounded_batches(spark, scratch):
     batches = sorted(p for p in os.listdir(scratch + "/lake/ko") if p.startswith("batch_id="))
     assert len(batches) == 3
     assert _read(spark, scratch + "/lake/ko").count() == 12
+
+
+def test_dedup_state_survives_restart(spark, scratch):
+    from qualiflow.streaming.policy_streams import run_to_folder
+
+    cols = "policy_number string, driver_age bigint, premium double"
+    src, out, ckpt = scratch + "/src", scratch + "/out", scratch + "/ckpt"
+    first = [("1", 30, 1.0), ("1", 30, 1.0), ("2", None, float("nan"))]
+    spark.createDataFrame(first, cols).coalesce(1).write.mode("append").parquet(src)
+    schema = spark.read.parquet(src).schema
+    names = ["policy_number", "driver_age", "premium"]
+    run_to_folder(drop_redelivered(spark.readStream.schema(schema).parquet(src), names), "append", out, ckpt)
+    # A later delivery repeats both earlier rows and brings one new row.
+    second = [("1", 30, 1.0), ("2", None, float("nan")), ("3", 40, -0.0)]
+    spark.createDataFrame(second, cols).coalesce(1).write.mode("append").parquet(src)
+    run_to_folder(drop_redelivered(spark.readStream.schema(schema).parquet(src), names), "append", out, ckpt)
+    got = sorted((r[0], r[1]) for r in spark.read.parquet(out).collect())
+    assert got == [("1", 30), ("2", None), ("3", 40)]

@@ -6,7 +6,8 @@ The plan is one annotated frame per side::
                                                                  +-> KO -> sink
                                                                  +-> report -> sink (last)
 
-Each row sink keeps its side of the source and writes in parallel. Text sources (JSON,
+Each row sink keeps its side of the source and writes in parallel; the two row sinks run
+as concurrent jobs, and the report is written after both. Text sources (JSON,
 CSV) are parsed once and kept (memory and disk) for the two sinks; Parquet sources are
 scanned per sink, which is cheaper than caching them. A lost cached block is recomputed
 from the source. The report needs no pass of its own: the counts are gathered as metrics of the two
@@ -73,7 +74,7 @@ def write_prepared(
     report_path: str | None,
     fmt: str | None,
 ) -> DataFrame:
-    """Write OK, then KO, then the report built from the writes' metrics; returns the report."""
+    """Write OK and KO, then the report built from the writes' metrics; returns the report."""
     tag = uuid.uuid4().hex[:10]
     ok_obs = Observation(f"ok_{tag}")
     ko_obs = Observation(f"ko_{tag}")
@@ -83,8 +84,15 @@ def write_prepared(
     ]
     # The rule predicates read only input columns, which KO enrichment leaves unchanged, so
     # the metrics can sit on the enriched frame.
-    write_rows(prepared.ok.observe(ok_obs, F.count(F.lit(1)).alias("rows")), ok_path, fmt)
-    write_rows(prepared.ko.observe(ko_obs, *ko_metrics), ko_path, fmt)
+    # The two row sinks are independent jobs: they run at the same time and share the
+    # executors; the report waits for both.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [
+            pool.submit(write_rows, prepared.ok.observe(ok_obs, F.count(F.lit(1)).alias("rows")), ok_path, fmt),
+            pool.submit(write_rows, prepared.ko.observe(ko_obs, *ko_metrics), ko_path, fmt),
+        ]
+        for f in done:
+            f.result()
     ok_m, ko_m = ok_obs.get, ko_obs.get
     failures = {m: 0 for m in messages(checks)}
     for i, c in enumerate(checks):

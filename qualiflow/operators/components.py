@@ -3,17 +3,21 @@
 The algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014)
 needs O(log n) rounds of one aggregate and one join each, and never materialises all
 pairs within a group: a node of huge degree costs one aggregate row and a skewed join key,
-which adaptive query execution splits. Each round's edges are checkpointed to the
-session's checkpoint folder, which cuts the lineage and lets a lost executor's work be
-recovered from the last round rather than from the start.
+which adaptive query execution splits. Each round's edges are written as a Parquet table
+in the session's checkpoint folder and read back, which cuts the lineage and lets a lost
+executor's work be recovered from the last round rather than from the start.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import checkpoint_root
+from ..workspace import new_folder
+
+log = logging.getLogger(__name__)
 
 U, V = "u", "v"
 
@@ -51,14 +55,40 @@ def _is_star_forest(e: DataFrame) -> bool:
     return down.join(centres, U, "left_semi").isEmpty()
 
 
+class _RoundTables:
+    """Each round's edges written as a Parquet table under the checkpoint folder.
+
+    Reading the table back cuts the lineage, so a lost executor costs at most one round;
+    a round's table is deleted once the next round is written (this run made both).
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.base = new_folder(spark, "components")
+        self.n = 0
+        self.previous: str | None = None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        path = f"{self.base}/round={self.n:04d}"
+        df.write.parquet(path)
+        if self.previous is not None:
+            jvm = self.spark.sparkContext._jvm
+            p = jvm.org.apache.hadoop.fs.Path(self.previous)
+            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        self.previous = path
+        return self.spark.read.parquet(path)
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns u, v, undirected), where the
     component is the least node of its connected component."""
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(U, V).where(F.col(U) != F.col(V)).distinct().checkpoint()
-    for _ in range(max_rounds):
-        e = small_star(large_star(e)).checkpoint()
+    tables = _RoundTables(edges.sparkSession)
+    e = tables.keep(edges.select(U, V).where(F.col(U) != F.col(V)).distinct())
+    for rounds in range(1, max_rounds + 1):
+        e = tables.keep(small_star(large_star(e)))
         if _is_star_forest(e):
+            log.info("connected components converged after %d rounds", rounds)
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -8,6 +8,7 @@ before the write stays parallel.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -77,11 +78,13 @@ def route_ok_ko(
 ) -> None:
     """Write OK and KO rows to two folders, each replacing its previous content.
 
-    Overlapping paths are refused before anything is written.
+    Overlapping paths are refused before anything is written; the two writes run as
+    concurrent jobs.
     """
     refuse_overlaps({"ok": ok_path, "ko": ko_path}, {"source": source_path})
-    write_rows(ok, ok_path, fmt)
-    write_rows(ko, ko_path, fmt)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for f in [pool.submit(write_rows, ok, ok_path, fmt), pool.submit(write_rows, ko, ko_path, fmt)]:
+            f.result()
 
 
 def write_report(report: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from ..functions.hashing import ingestion_id
 from ..functions.text import plate_shape
 from ..spec import Rule
-from .validate import compile_checks, quote
+from .validate import compile_checks, quote, resolve_field
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -94,15 +94,17 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
 
 def late_records(df: DataFrame, threshold_hours: float = 48) -> DataFrame:
     """Files holding rows emitted more than ``threshold_hours`` before the file landed."""
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("emitted_at"), F.col("landed_at"))
-    late = F.col("emitted_at").isNotNull() & (lag_us > F.lit(int(threshold_hours * 3600 * 1_000_000)))
+    # Subtracting two timestamps without a time zone gives an interval that does not depend
+    # on the session time zone (a difference in local time could cross a DST change).
+    lag_s = (F.col("landed_at") - F.col("emitted_at")).cast("interval second").cast("decimal(20,6)")
+    late = F.col("emitted_at").isNotNull() & (lag_s > F.lit(threshold_hours * 3600).cast("decimal(20,6)"))
     return (
         df.groupBy("feed_file")
         .agg(
             F.min("landed_at").alias("landed_at"),
             F.count(F.lit(1)).alias("rows"),
             F.count_if(late).alias("late_rows"),
-            F.max(F.when(late, F.floor(lag_us / F.lit(1_000_000)))).cast("bigint").alias("max_lateness_seconds"),
+            F.max(F.when(late, F.floor(lag_s))).cast("bigint").alias("max_lateness_seconds"),
         )
         .where(F.col("late_rows") > 0)
     )
@@ -116,8 +118,6 @@ def top_offending_values(df: DataFrame, rules: Sequence[Rule], k: int = 5) -> Da
     and after the shuffle, so no task ever holds all values of one message.
     """
     checked, checks = compile_checks(df, rules)
-    from .validate import resolve_field
-
     pairs = F.array(
         *[
             F.when(c.failed, F.struct(F.lit(c.message).alias("error"), resolve_field(checked.schema, c.rule.field).cast("string").alias("value")))

@@ -53,3 +53,25 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder_name, job, reference):
     folder = os.path.join(data_root, folder_name)
     assert_same(job(spark, folder), reference, folder, ["policy_records"])
+
+
+SETTING_CASES = [
+    (q.collect_errors_query, sql.COLLECT_ERRORS_SQL),
+    (q.rule_between, sql.RULE_BETWEEN_SQL),
+    (q.quality_by_day, sql.QUALITY_BY_DAY_SQL),
+    (q.late_records, sql.LATE_RECORDS_SQL),
+    (q.reject_rate_moving_average, sql.REJECT_RATE_MOVING_AVERAGE_SQL),
+    (q.add_bucket_query, sql.ADD_BUCKET_SQL),
+]
+
+
+@pytest.mark.parametrize("setting,value", [("spark.sql.ansi.enabled", "false"), ("spark.sql.session.timeZone", "America/New_York")])
+def test_results_do_not_depend_on_session_settings(spark, data_root, setting, value):
+    folder = os.path.join(data_root, "odd")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        for job, reference in SETTING_CASES:
+            assert_same(job(spark, folder), reference, folder, ["policy_records"])
+    finally:
+        spark.conf.set(setting, before)

@@ -119,3 +119,18 @@ def test_dedup_state_survives_restart(spark, scratch):
     run_to_folder(drop_redelivered(spark.readStream.schema(schema).parquet(src), names), "append", out, ckpt)
     got = sorted((r[0], r[1]) for r in spark.read.parquet(out).collect())
     assert got == [("1", 30), ("2", None), ("3", 40)]
+
+
+def test_hourly_windows_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2026-03-08 does not exist in New York local time; the feed's times carry no zone.
+        df = spark.createDataFrame([("1", None, "AB-1", "2026-03-08 02:30:00")], "policy_number string, driver_age bigint, plate_number string, t string")
+        df = df.select("*", F.to_timestamp_ntz("t").alias("landed_at"))
+        got = hourly_error_counts(df).collect()
+        assert got[0]["window_start"] == dt.datetime(2026, 3, 8, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -82,3 +82,24 @@ def test_lint_finds_every_problem(spark):
 
 def test_shape_regex():
     assert shape_regex("AA-999-AA") == "[A-Z]{2}\\-[0-9]{3}\\-[A-Z]{2}"
+
+
+def test_rule_candidates_from_accepted_rows(spark):
+    import re
+
+    from qualiflow.operators.inference import infer_rule_candidates
+
+    # Accepted policies made up for the test: ages 20..59, two plate shapes, one odd plate.
+    rows = [(f"{i:010d}", 20 + i % 40, f"AB-{i % 900 + 100}-CD" if i % 3 else f"{i % 9000 + 1000}-XYZ") for i in range(1, 601)]
+    rows.append(("0000000601", 30, "odd plate"))
+    df = spark.createDataFrame(rows, "policy_number string, driver_age bigint, plate_number string")
+    spec = spark.createDataFrame([("driver_age", "required")], "field string, rule string")
+    got = {(r["field"], r["rule"]): r for r in infer_rule_candidates(spark, df, spec).collect()}
+    assert got[("driver_age", "required")]["in_spec"] is True
+    assert got[("policy_number", "type")]["rule_type"] == "int"
+    between = got[("driver_age", "between")]
+    assert 20 <= int(between["min_text"]) <= 21 and 58 <= int(between["max_text"]) <= 59
+    regex = got[("plate_number", "regex")]
+    pattern = re.compile(regex["pattern"])
+    assert all(pattern.search(p) for _, _, p in rows[:-1]) and not pattern.search("odd plate")
+    assert abs(regex["support"] - 600 / 601) < 1e-9

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -94,3 +94,45 @@ def infer_rule_candidates(
         .join(have, (F.lower("field") == F.col("_f")) & (F.col("rule") == F.col("_r")), "left")
         .select(*[c for c in cands.columns if c != "in_spec"], F.col("_f").isNotNull().alias("in_spec"))
     )
+
+
+def candidate_rules(candidates: DataFrame, limit: int = 1000) -> list:
+    """Candidate rows as rules (a proposal list is small; more than ``limit`` is refused)."""
+    from ..spec import Rule
+
+    rows = candidates.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} candidate rules")
+    return [
+        Rule(r["field"], r["rule"], r["rule_type"], r["min_text"], r["max_text"], r["pattern"], i)
+        for i, r in enumerate(rows)
+    ]
+
+
+def rule_impact(accepted: DataFrame, rules: list, group: Column) -> DataFrame:
+    """Per group and candidate rule: accepted rows and how many of them the rule would reject.
+
+    All candidates are evaluated in one aggregate (one ``count_if`` per rule) with partial
+    aggregation, then unpivoted to one row per group and rule.
+    """
+    from .validate import compile_checks
+
+    checked, checks = compile_checks(accepted, rules)
+    per_group = checked.groupBy(group.alias("group")).agg(
+        F.count(F.lit(1)).alias("accepted_rows"),
+        *[F.count_if(c.failed).alias(f"_would_reject_{i}") for i, c in enumerate(checks)],
+    )
+    stacked = F.array(
+        *[
+            F.struct(
+                F.lit(c.rule.field).alias("field"),
+                F.lit(c.rule.rule).alias("rule"),
+                F.lit(c.message).alias("message"),
+                F.col(f"_would_reject_{i}").alias("would_reject"),
+            )
+            for i, c in enumerate(checks)
+        ]
+    )
+    return per_group.select("group", "accepted_rows", F.inline(stacked)).withColumn(
+        "reject_share", F.col("would_reject") / F.col("accepted_rows")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -92,12 +92,33 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
+def lateness_seconds() -> Column:
+    """Seconds from emission to landing, with microseconds.
+
+    Subtracting two timestamps without a time zone gives an interval that does not depend
+    on the session time zone (a difference in local time could cross a DST change).
+    """
+    return (F.col("landed_at") - F.col("emitted_at")).cast("interval second").cast("decimal(20,6)")
+
+
+def is_late(threshold_hours: float) -> Column:
+    """True when emitted_at is set and the row landed more than ``threshold_hours`` later."""
+    return F.col("emitted_at").isNotNull() & (lateness_seconds() > F.lit(threshold_hours * 3600).cast("decimal(20,6)"))
+
+
+def late_share_by_day(df: DataFrame, threshold_hours: float = 48) -> DataFrame:
+    """Per landing day: rows, late rows and their share, to correct daily figures."""
+    return (
+        df.groupBy(F.to_date("landed_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late(threshold_hours)).alias("late_rows"))
+        .withColumn("late_share", F.col("late_rows") / F.col("rows"))
+    )
+
+
 def late_records(df: DataFrame, threshold_hours: float = 48) -> DataFrame:
     """Files holding rows emitted more than ``threshold_hours`` before the file landed."""
-    # Subtracting two timestamps without a time zone gives an interval that does not depend
-    # on the session time zone (a difference in local time could cross a DST change).
-    lag_s = (F.col("landed_at") - F.col("emitted_at")).cast("interval second").cast("decimal(20,6)")
-    late = F.col("emitted_at").isNotNull() & (lag_s > F.lit(threshold_hours * 3600).cast("decimal(20,6)"))
+    lag_s = lateness_seconds()
+    late = is_late(threshold_hours)
     return (
         df.groupBy("feed_file")
         .agg(

@@ -257,6 +257,11 @@ def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return profile.exact_duplicates(_policies(spark, folder))
 
 
+def late_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day, the share of rows emitted more than 48 hours before they landed."""
+    return profile.late_share_by_day(_policies(spark, folder), 48)
+
+
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
     """Files holding rows emitted more than 48 hours before the file landed."""
     return profile.late_records(_policies(spark, folder), 48)

@@ -325,3 +325,12 @@ SELECT broker, day, records_loaded, invalid, invalid / records_loaded AS reject_
        invalid / records_loaded - CASE WHEN nb > 0 THEN ib / nb END AS rate_change
 FROM t
 """
+
+LATE_SHARE_BY_DAY_SQL = """
+SELECT CAST(landed_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(emitted_at IS NOT NULL
+                     AND date_diff('microsecond', emitted_at, landed_at) > CAST(172800000000 AS BIGINT)) AS BIGINT) AS late_rows,
+       count_if(emitted_at IS NOT NULL
+                AND date_diff('microsecond', emitted_at, landed_at) > CAST(172800000000 AS BIGINT)) / count(*) AS late_share
+FROM policy_records GROUP BY 1
+"""

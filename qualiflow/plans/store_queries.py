@@ -11,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import standardize_text
+from ..functions.text import broker_of, standardize_text
 from ..operators.components import connected_components
+from ..operators.inference import candidate_rules, rule_impact
 from ..operators.inference import infer_rule_candidates as infer
 from ..operators.merge import KeyedTable
 from ..operators.report import REPORT_SCHEMA, quality_report
@@ -198,3 +199,13 @@ def infer_rule_candidates(spark: SparkSession, folder: str) -> DataFrame:
     accepted = _ok(spark, folder).select(*POLICY_COLUMNS)
     rules = table(spark, folder, "dataflow_rules").where(F.col("dataflow") == "policy_store")
     return infer(spark, accepted, rules)
+
+
+def rule_impact_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker, how many currently accepted rows each candidate rule learned from the
+    accepted rows would reject, to judge a spec change before making it."""
+    accepted = _ok(spark, folder).select(*POLICY_COLUMNS)
+    rules = table(spark, folder, "dataflow_rules").where(F.col("dataflow") == "policy_store")
+    proposals = candidate_rules(infer(spark, accepted, rules).where(~F.col("in_spec")))
+    impact = rule_impact(accepted, proposals, broker_of(F.col("feed_file")))
+    return impact.withColumnRenamed("group", "broker")

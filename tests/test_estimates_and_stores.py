@@ -120,3 +120,20 @@ def test_reingested_rejects_stay_rejected(spark, data_root):
     rows = again.collect()
     assert all(r["outcome"] == "KO" and r["ingestion_dt"] == "2024-01-02 00:00:00" for r in rows)
     assert {(r["policy_number"], r["feed_file"], r["plate_number"], tuple(r["validation_errors"])) for r in rows} == first
+
+
+def test_rule_impact_matches_rule_by_rule_counts(spark, data_root):
+    from qualiflow.operators.inference import rule_impact
+    from qualiflow.operators.validate import collect_errors
+    from qualiflow.spec import Rule
+
+    folder = os.path.join(data_root, "odd")
+    accepted = q.split_valid(spark, folder).drop("validation_errors")
+    rules = [Rule("premium", "between", min_text="100", max_text="5000", rule_no=0), Rule("start_date", "regex", pattern="^2026-", rule_no=1)]
+    got = {(r["group"], r["field"]): (r["accepted_rows"], r["would_reject"]) for r in rule_impact(accepted, rules, broker_of(F.col("feed_file"))).collect()}
+    for rule in rules:
+        one = collect_errors(accepted, [rule]).groupBy(broker_of(F.col("feed_file")).alias("b")).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.size("validation_errors") > 0).alias("bad")
+        )
+        for r in one.collect():
+            assert got[(r["b"], rule.field)] == (r["n"], r["bad"])

@@ -45,6 +45,7 @@ CASES = [
     (q.column_profile, sql.COLUMN_PROFILE_SQL),
     (q.quality_by_file, sql.QUALITY_BY_FILE_SQL),
     (q.broker_quality_trend, sql.BROKER_QUALITY_TREND_SQL),
+    (q.late_share_by_day, sql.LATE_SHARE_BY_DAY_SQL),
 ]
 
 

@@ -8,7 +8,6 @@ the session's checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,9 +43,3 @@ def local_path(uri: str) -> str:
             rest = rest[1:]
         return rest
     return uri
-
-
-def ensure_dir(path: str) -> str:
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(path, exist_ok=True)
-    return path

@@ -134,3 +134,19 @@ def test_hourly_windows_ignore_the_session_time_zone(spark):
         assert got[0]["window_start"] == dt.datetime(2026, 3, 8, 2, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_replayed_batch_leaves_no_duplicates(spark, scratch):
+    spec = Dataflow.from_json(SPEC)
+    ckpt = scratch + "/_ckpt"
+    _land(scratch, "landing/motor/d1/a.json", SAMPLE_LINES)
+    ingest_on_arrival(spark, spec, SCHEMA, ckpt, root=scratch)
+    # Forget that batch 0 finished, as after a crash between writing and committing:
+    # the restart replays batch 0 with the same files and the same batch id.
+    for name in ("0", ".0.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    ingest_on_arrival(spark, spec, SCHEMA, ckpt, root=scratch)
+    assert os.path.exists(os.path.join(ckpt, "commits", "0"))
+    ok, ko = _read(spark, scratch + "/lake/ok"), _read(spark, scratch + "/lake/ko")
+    assert (ok.count(), ko.count()) == (1, 4)

@@ -30,3 +30,28 @@ def test_launch_settings_win(spark):
     assert "spark.sql.shuffle.partitions" not in applied
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert set(applied) <= set(RECOMMENDED_SETTINGS)
+
+
+def _keep_session(spark):
+    stop = spark.stop
+    spark.stop = lambda: None
+    return stop
+
+
+def test_cli_run_all_and_lint(spark, scratch, capsys, data_root):
+    _land(scratch, "landing/motor/d1/a.json", SAMPLE_LINES)
+    bad = {**SPEC, "name": "bad", "sources": [{"path": "file:///landing/motor/", "format": "xml"}]}
+    spec_path = os.path.join(scratch, "metadata.json")
+    with open(spec_path, "w") as f:
+        json.dump({"dataflows": [SPEC, bad]}, f)
+    stop = _keep_session(spark)
+    try:
+        assert main(["run-all", spec_path, "--root", scratch]) == 0
+        lines = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines() if x.startswith("{")]
+        assert {r["dataflow"]: r["status"] for r in lines} == {"motor-ingestion": "done", "bad": "refused"}
+        folder = os.path.join(data_root, "sf0.001")
+        assert main(["lint", f"{folder}/dataflows.parquet", f"{folder}/dataflow_rules.parquet"]) == 0
+        problems = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines() if x.startswith("{")]
+        assert any(p["problem"] == "unknown_source_format" for p in problems)
+    finally:
+        spark.stop = stop

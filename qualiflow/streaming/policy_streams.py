@@ -80,9 +80,25 @@ def dedup_key(stream: DataFrame, columns=POLICY_COLUMNS) -> tuple[DataFrame, lis
     return out, keys
 
 
-def drop_redelivered(stream: DataFrame, columns=POLICY_COLUMNS) -> DataFrame:
-    """Each distinct row once, when first seen; seen rows are kept in checkpointed state."""
+def drop_redelivered(
+    stream: DataFrame,
+    columns=POLICY_COLUMNS,
+    event_time: str = "landed_at",
+    horizon: str | None = None,
+) -> DataFrame:
+    """Each distinct row once, when first seen; seen rows are kept in checkpointed state.
+
+    Without ``horizon`` the state keeps every distinct row, so no row is ever dropped. With
+    a ``horizon`` (for example "7 days") a watermark on ``event_time``, which is one of the
+    compared columns, lets the state forget rows older than the horizon; rows arriving later
+    than that are dropped, so use it only where files land in order within the horizon.
+    """
     keyed, keys = dedup_key(stream, columns)
+    if horizon is not None:
+        # Watermarks need a zone-aware timestamp; the copy is a function of the event time,
+        # so adding it to the compared columns changes nothing about which rows are equal.
+        keyed = keyed.withColumn("_event_time", F.col(event_time).cast("timestamp")).withWatermark("_event_time", horizon)
+        keys = [*keys, "_event_time"]
     return keyed.dropDuplicates(keys).select(*columns)
 
 

@@ -150,3 +150,15 @@ def test_replayed_batch_leaves_no_duplicates(spark, scratch):
     assert os.path.exists(os.path.join(ckpt, "commits", "0"))
     ok, ko = _read(spark, scratch + "/lake/ok"), _read(spark, scratch + "/lake/ko")
     assert (ok.count(), ko.count()) == (1, 4)
+
+
+def test_dedup_with_state_horizon(spark, scratch):
+    from qualiflow.streaming.policy_streams import run_to_folder
+
+    rows = [("1", "2026-01-01 10:00:00"), ("1", "2026-01-01 10:00:00"), ("2", "2026-01-03 10:00:00"), ("2", "2026-01-03 10:00:00")]
+    src = scratch + "/src"
+    spark.createDataFrame(rows, "policy_number string, t string").select("policy_number", F.to_timestamp_ntz("t").alias("landed_at")).write.parquet(src)
+    schema = spark.read.parquet(src).schema
+    stream = spark.readStream.schema(schema).parquet(src)
+    run_to_folder(drop_redelivered(stream, ["policy_number", "landed_at"], horizon="1 day"), "append", scratch + "/out", scratch + "/ckpt")
+    assert sorted(r[0] for r in spark.read.parquet(scratch + "/out").collect()) == ["1", "2"]

@@ -89,7 +89,11 @@ def write_prepared(
     with ThreadPoolExecutor(max_workers=2) as pool:
         done = [
             pool.submit(write_rows, prepared.ok.observe(ok_obs, F.count(F.lit(1)).alias("rows")), ok_path, fmt),
-            pool.submit(write_rows, prepared.ko.observe(ko_obs, *ko_metrics), ko_path, fmt),
+            # Rejected rows are a small share of every input split; rebalancing lets adaptive
+            # execution write them as files of the advisory size instead of one small file
+            # per split. The metrics sit above that shuffle, in the write's result stage,
+            # where Spark applies each task's counts exactly once.
+            pool.submit(write_rows, prepared.ko.hint("rebalance").observe(ko_obs, *ko_metrics), ko_path, fmt),
         ]
         for f in done:
             f.result()

@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS: dict[str, str] = {
     # Start wide and let adaptive execution coalesce; aim for ~128 MB per shuffle partition.
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
+    # Coalesce to the advisory size rather than to the default parallelism, so rebalanced
+    # sinks (rejected rows) are written as files of about that size.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.files.maxPartitionBytes": "134217728",
     # Timestamps without a zone are compared and formatted as UTC text.
     "spark.sql.session.timeZone": "UTC",

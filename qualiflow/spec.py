@@ -1,6 +1,6 @@
 """Dataflow specs: what to read, which rules to check, what to add and where to write.
 
-A spec is small driver-side metadata. It comes either from a JSON document in the
+A spec is small metadata held on the Spark driver. It comes either from a JSON document in the
 ``{"dataflows": [...]}`` layout or from two spec tables (``dataflows`` with one row per
 spec and ``dataflow_rules`` with one row per rule). Specs only parameterise DataFrame
 transformations; they never hold data rows.
@@ -35,7 +35,7 @@ SOURCE_FORMATS = ("json", "parquet", "csv", "text")
 # Report location used when a spec names none.
 DEFAULT_REPORT_SINK = "data/output/report.json"
 
-# Most spec rows a spec table may hold before loading it on the driver is refused.
+# Most spec rows a spec table may hold before loading it on the Spark driver is refused.
 MAX_SPEC_ROWS = 100_000
 
 

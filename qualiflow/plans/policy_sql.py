@@ -334,3 +334,13 @@ SELECT CAST(landed_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
                 AND date_diff('microsecond', emitted_at, landed_at) > CAST(172800000000 AS BIGINT)) / count(*) AS late_share
 FROM policy_records GROUP BY 1
 """
+
+# Failure messages per landing hour, as the streaming job reports them once all rows arrived.
+STREAMING_HOURLY_ERRORS_SQL = f"""
+SELECT date_trunc('hour', landed_at) AS window_start, error, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT landed_at, unnest(validation_errors) AS error FROM ({POLICY_ERRORS}))
+GROUP BY 1, 2
+"""
+
+# Each distinct row once, as the streaming de-duplication leaves them once all rows arrived.
+STREAMING_DEDUP_RECORDS_SQL = f"SELECT DISTINCT {POLICY_COLUMNS_SQL} FROM policy_records"

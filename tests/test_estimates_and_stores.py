@@ -137,3 +137,19 @@ def test_rule_impact_matches_rule_by_rule_counts(spark, data_root):
         )
         for r in one.collect():
             assert got[(r["b"], rule.field)] == (r["n"], r["bad"])
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_streamed_hourly_errors_match_batch_sql(spark, data_root, name):
+    from qualiflow.streaming.policy_streams import streaming_hourly_errors
+
+    folder = os.path.join(data_root, name)
+    assert_same(streaming_hourly_errors(spark, folder), sql.STREAMING_HOURLY_ERRORS_SQL, folder, ["policy_records"])
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_streamed_dedup_matches_distinct_rows(spark, data_root, name):
+    from qualiflow.streaming.policy_streams import streaming_dedup_records
+
+    folder = os.path.join(data_root, name)
+    assert_same(streaming_dedup_records(spark, folder), sql.STREAMING_DEDUP_RECORDS_SQL, folder, ["policy_records"])

@@ -102,8 +102,10 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), known_id(id_col).alias("id"), docs[text_col].cast("string").alias("text"))
     runs = kept(texts.select("id", "text").mapInArrow(_runs, "run long, id long, at int"), "runs")
-    repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("id", "at")).alias("_first")).where("_n > 1").drop("_n")
-    later = runs.join(repeated, "run").where(F.struct("id", "at") != F.col("_first"))
+    repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("run")
+    runs = kept(runs.join(repeated, "run"), "repeated-runs", instead_of=runs)
+    first = runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("_first"))
+    later = runs.join(first, "run").where(F.struct("id", "at") != F.col("_first"))
     places = later.groupBy("id").agg(F.collect_set("at").alias("places"))
     return texts.join(places, "id", "left").select("doc_id", "text", "places").mapInArrow(
         _remove, "doc_id long, n_sentences long, n_removed long, removed array<int>, text string"

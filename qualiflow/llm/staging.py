@@ -11,14 +11,21 @@ from ..workspace import local_path, new_folder
 LARGEST_ID = 2**63 - 1
 
 
-def kept(df: DataFrame, label: str) -> DataFrame:
+def kept(df: DataFrame, label: str, instead_of: DataFrame | None = None) -> DataFrame:
     """``df`` written as a new Parquet table and read again.
 
-    This cuts the lineage: what an executor loses later is read from the table.
+    This cuts the lineage: what an executor loses later is read from the table. A table
+    that an earlier call made, and that nothing else reads any more, can be given up for it.
     """
-    folder = new_folder(df.sparkSession, label)
+    spark = df.sparkSession
+    folder = new_folder(spark, label)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    table.kept_in = folder
+    if instead_of is not None:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(instead_of.kept_in)
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    return table
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:

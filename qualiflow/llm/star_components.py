@@ -46,5 +46,5 @@ def star_components(links: DataFrame) -> DataFrame:
     down = links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     down = kept(down, "links")
     while not _settled(down):
-        down = kept(_small_star(_large_star(down)), "links")
+        down = kept(_small_star(_large_star(down)), "links", instead_of=down)
     return down.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -18,9 +18,11 @@ from ..spec import Rule
 
 log = logging.getLogger(__name__)
 
-# Text of an unsigned integer: one or more ASCII digits. Java regex semantics apply, so
-# "$" also matches before one final line terminator.
-UNSIGNED_INT_PATTERN = "^[0-9]+$"
+# Text of an unsigned integer: one or more ASCII digits and nothing else.
+UNSIGNED_INT_PATTERN = r"^[0-9]+\z"
+
+# Only a line feed ends a line: "$" matches at the end and before one final line feed.
+UNIX_LINES = "(?d)"
 
 
 def _bound(text: str | None, rule: Rule) -> float | None:
@@ -69,7 +71,7 @@ def failure_predicate(rule: Rule, c: Column) -> Column | None:
             test = test | o
         p = c.isNotNull() & test
     else:
-        p = c.isNotNull() & ~text.rlike(rule.pattern)
+        p = c.isNotNull() & ~text.rlike(UNIX_LINES + rule.pattern)
     return F.coalesce(p, F.lit(False))
 
 

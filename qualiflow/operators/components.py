@@ -80,18 +80,16 @@ class _RoundTables:
         return self.spark.read.parquet(path)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns u, v, undirected), where the
     component is the least node of its connected component."""
     tables = _RoundTables(edges.sparkSession)
     e = tables.keep(edges.select(U, V).where(F.col(U) != F.col(V)).distinct())
-    for rounds in range(1, max_rounds + 1):
+    rounds = 0
+    while rounds == 0 or not _is_star_forest(e):
         e = tables.keep(small_star(large_star(e)))
-        if _is_star_forest(e):
-            log.info("connected components converged after %d rounds", rounds)
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        rounds += 1
+    log.info("connected components converged after %d rounds", rounds)
     down = e.select(F.greatest(U, V).alias("node"), F.least(U, V).alias("component"))
     centres = down.select(F.col("component").alias("node"), "component").distinct()
     return down.unionByName(centres).distinct()

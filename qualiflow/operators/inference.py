@@ -96,13 +96,11 @@ def infer_rule_candidates(
     )
 
 
-def candidate_rules(candidates: DataFrame, limit: int = 1000) -> list:
-    """Candidate rows as rules (a proposal list is small; more than ``limit`` is refused)."""
+def candidate_rules(candidates: DataFrame) -> list:
+    """Candidate rows as rules; there are a few for each column."""
     from ..spec import Rule
 
-    rows = candidates.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} candidate rules")
+    rows = candidates.collect()
     return [
         Rule(r["field"], r["rule"], r["rule_type"], r["min_text"], r["max_text"], r["pattern"], i)
         for i, r in enumerate(rows)

@@ -31,8 +31,8 @@ def column_profile(df: DataFrame) -> DataFrame:
         branches.append(
             per_value.agg(
                 F.lit(f.name).alias("column_name"),
-                F.sum(F.when(v.isNotNull(), n).otherwise(0)).cast("bigint").alias("non_null"),
-                F.sum(F.when(v.isNull(), n).otherwise(0)).cast("bigint").alias("nulls"),
+                F.coalesce(F.sum(F.when(v.isNotNull(), n)), F.lit(0)).cast("bigint").alias("non_null"),
+                F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).cast("bigint").alias("nulls"),
                 F.count(v).cast("bigint").alias("distinct_values"),
                 (F.sum(F.when(v == "", n).otherwise(0)) if text else F.lit(None)).cast("bigint").alias("empty_strings"),
                 (F.min(F.length(v)) if text else F.lit(None)).cast("int").alias("min_length"),

@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 from ..operators.enrich import enrich, format_run_time
 from ..operators.report import REPORT_SCHEMA, messages, report_from_counts
 from ..operators.validate import Check, validate
-from ..sinks.writers import write_report, write_rows
+from ..sinks.writers import refuse_overlaps, write_report, write_rows
 from ..sources.readers import CORRUPT, read_source, read_written
 from ..spec import Dataflow, Flags, Rule, SpecError
 
@@ -80,10 +80,12 @@ def write_prepared(
     ko_obs = Observation(f"ko_{tag}")
     checks = prepared.checks
     ko_metrics = [F.count(F.lit(1)).alias("rows")] + [
-        F.count_if(c.failed).alias(f"f{i}") for i, c in enumerate(checks)
+        # Enrichment can replace a checked column, so failures are read from the messages.
+        F.count_if(F.array_contains("validation_errors", c.message)).alias(f"f{i}") for i, c in enumerate(checks)
     ]
-    # The rule predicates read only input columns, which KO enrichment leaves unchanged, so
-    # the metrics can sit on the enriched frame.
+    if report_path is not None:
+        # An earlier run's report must not outlive its rows.
+        write_report(spark.createDataFrame([], REPORT_SCHEMA), report_path)
     # The two row sinks are independent jobs: they run at the same time and share the
     # executors; the report waits for both.
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -137,6 +139,12 @@ def uri_mapper(root: str | None) -> Callable[[str], str]:
     return mapped
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, as the file system that holds it spells it."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(name).toString()
+
+
 def read_dataflow_source(
     spark: SparkSession, spec: Dataflow, path: str, json_schema=None
 ) -> DataFrame:
@@ -170,10 +178,12 @@ def run_dataflow(
     spec.check_runnable()
     where = uri_mapper(root)
     run_date = format_run_time(run_time)
-    if isinstance(source, DataFrame):
+    sinks = {"ok": spec.ok_sink, "ko": spec.ko_sink, "report": spec.report_path}
+    path = None if isinstance(source, DataFrame) else source if source is not None else where(spec.source_path)
+    refuse_overlaps({k: qualified(spark, where(v)) for k, v in sinks.items()}, {"source": path and qualified(spark, path)})
+    if path is None:
         df = source
     else:
-        path = source if source is not None else where(spec.source_path)
         df = read_dataflow_source(spark, spec, path, source_schema)
     if persist is None:
         persist = not isinstance(source, DataFrame) and spec.reader_format != "parquet"

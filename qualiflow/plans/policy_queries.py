@@ -291,5 +291,11 @@ def approx_distinct_policies_by_day(spark: SparkSession, folder: str) -> DataFra
 
 
 def sample_rejects(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible one-percent Bernoulli sample of rejected rows for manual review."""
-    return validate(_policies(spark, folder), RULES).ko.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A one-percent Bernoulli sample of rejected rows for manual review.
+
+    A row is picked by a hash of its place in its file, so the same seed and input give the
+    same rows however the scan is split.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    rows = _policies(spark, folder).select("*", (F.pmod(place, F.lit(1_000_000)) < fraction * 1_000_000).alias("_picked"))
+    return validate(rows, RULES).ko.where("_picked").drop("_picked")

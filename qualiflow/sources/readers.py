@@ -8,7 +8,7 @@ and shuffles, where ``input_file_name()`` would return "".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -42,47 +42,70 @@ def read_json(
     values_as_text: bool = False,
     lineage: bool = False,
 ) -> DataFrame:
-    """JSON Lines, one row per non-empty line; a malformed line keeps its text in
-    ``_corrupt_record``.
+    """JSON Lines, one row per non-empty line; a line that is not exactly one JSON object
+    keeps its text in ``_corrupt_record`` and has no other value.
 
     With ``values_as_text`` every scalar is read as the text it was written with (``45``,
     ``30.0``, ``-3``), so type rules see what the sender wrote whatever the other files
     hold. A declared ``schema`` skips inference and ignores keys it does not name.
     """
-    reader = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif values_as_text:
-        reader = reader.option("primitivesAsString", "true")
-    df = reader.json(path)
-    if schema is None and CORRUPT in df.columns:
+    if schema is None:
+        reader = spark.read.option("recursiveFileLookup", "true").option("columnNameOfCorruptRecord", CORRUPT)
+        inferred = reader.option("primitivesAsString", str(values_as_text).lower()).json(path).schema
         # Inference sorts fields by name; keep the data columns first.
-        df = df.select(*[c for c in df.columns if c != CORRUPT], CORRUPT)
-    return with_lineage(df) if lineage else df
+        schema = StructType([f for f in inferred if f.name != CORRUPT]).add(CORRUPT, StringType())
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return parse_json_lines(with_lineage(lines) if lineage else lines, schema)
+
+
+def is_json_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object, blanks around it aside.
+
+    Spark's parsers read the first value and ignore what follows. Inside brackets and as a
+    member's value, text after the object makes the whole malformed.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+    member = F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}"))).isNotNull()
+    return F.coalesce(line.rlike(r"^[ \t]*\{") & alone & member, F.lit(False))
+
+
+def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Rows of a text source's ``value`` column, batch or stream, with the fields of
+    ``schema``; other columns are kept behind them. Repeated keys are allowed."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    fine, line = is_json_object(F.col("value")), F.col("value")
+    wanted = schema if CORRUPT in schema.names else StructType([*schema, StructField(CORRUPT, StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT}
+    parsed = lines.where(F.length(line) > 0).select(
+        F.from_json(F.when(fine, line), wanted, options).alias("_row"),
+        F.when(~fine, line).alias("_malformed"),
+        *[c for c in lines.columns if c != "value"],
+    )
+    row = F.col("_row")
+    fields = [F.coalesce("_malformed", row[n]).alias(n) if n == CORRUPT else row[n].alias(n) for n in schema.names]
+    return parsed.select(*fields, *[c for c in lines.columns if c != "value"])
 
 
 def read_csv(spark: SparkSession, path: str, lineage: bool = False) -> DataFrame:
     """CSV with a header line in every file; all columns are text.
 
-    Quoted fields lose their quotes and keep inner spaces; empty fields, quoted or not, are
+    Quoted fields lose their quotes and keep inner spaces, a doubled quote inside is one; empty fields, quoted or not, are
     NULL; missing trailing fields are NULL and extra fields are dropped.
     """
     df = (
         spark.read.option("recursiveFileLookup", "true")
         .option("header", "true")
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
     return with_lineage(df) if lineage else df
 
 
-def read_parquet(spark: SparkSession, path: str, lineage: bool = False) -> DataFrame:
-    df = spark.read.option("recursiveFileLookup", "true").parquet(path)
+def read_parquet(spark: SparkSession, path: str, lineage: bool = False, nested: bool = False) -> DataFrame:
+    """A Parquet table with its partition columns. ``nested`` finds files in subfolders of
+    any name instead, and then no folder name becomes a column."""
+    df = spark.read.option("recursiveFileLookup", str(nested).lower()).parquet(path)
     return with_lineage(df) if lineage else df
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -35,9 +36,6 @@ SOURCE_FORMATS = ("json", "parquet", "csv", "text")
 # Report location used when a spec names none.
 DEFAULT_REPORT_SINK = "data/output/report.json"
 
-# Most spec rows a spec table may hold before loading it on the Spark driver is refused.
-MAX_SPEC_ROWS = 100_000
-
 
 class SpecError(ValueError):
     """A spec that cannot run: unknown source format, overlapping paths, bad rule."""
@@ -216,9 +214,11 @@ class Dataflow:
 
 
 def paths_overlap(a: str, b: str) -> bool:
-    """True when one path equals, contains or lies inside the other (compared by segment)."""
-    a2 = a.rstrip("/") + "/"
-    b2 = b.rstrip("/") + "/"
+    """True when one path equals, contains or lies inside the other (compared by segment).
+
+    ``file:/x``, ``file:///x`` and ``/x`` are one path, and repeated slashes count once.
+    """
+    a2, b2 = (re.sub("(?<!:)/+", "/", re.sub("^file:/+", "/", p) + "/") for p in (a, b))
     return a2.startswith(b2) or b2.startswith(a2)
 
 
@@ -228,13 +228,6 @@ def load_json_spec(path: str) -> list[Dataflow]:
     return [Dataflow.from_json(d) for d in doc["dataflows"]]
 
 
-def _bounded_collect(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise SpecError(f"{what} holds more than {MAX_SPEC_ROWS} rows; it is not a spec table")
-    return rows
-
-
 def _rule_from_row(r) -> Rule:
     return Rule(r["field"], r["rule"], r["rule_type"], r["min_text"], r["max_text"], r["pattern"], r["rule_no"])
 
@@ -243,18 +236,16 @@ def rules_from_table(rules_df: DataFrame, dataflow: str) -> tuple[Rule, ...]:
     """The rules of one dataflow in rule_no order; exact copies of a rule row count once."""
     from pyspark.sql import functions as F
 
-    rows = _bounded_collect(
-        rules_df.where(F.col("dataflow") == dataflow).distinct().orderBy("rule_no"), "dataflow_rules"
-    )
+    rows = rules_df.where(F.col("dataflow") == dataflow).distinct().orderBy("rule_no").collect()
     return tuple(_rule_from_row(r) for r in rows)
 
 
 def dataflows_from_tables(dataflows_df: DataFrame, rules_df: DataFrame) -> list[Dataflow]:
     """All specs of the spec tables, in name order, each with its rules in rule_no order."""
-    rows = _bounded_collect(dataflows_df.orderBy("dataflow"), "dataflows")
+    rows = dataflows_df.orderBy("dataflow").collect()
     names = {r["dataflow"] for r in rows}
     rules: dict[str, list[Rule]] = {}
-    for r in _bounded_collect(rules_df.distinct().orderBy("dataflow", "rule_no"), "dataflow_rules"):
+    for r in rules_df.distinct().orderBy("dataflow", "rule_no").collect():
         if r["dataflow"] in names:
             rules.setdefault(r["dataflow"], []).append(_rule_from_row(r))
     out = []
@@ -282,7 +273,8 @@ def dataflows_from_tables(dataflows_df: DataFrame, rules_df: DataFrame) -> list[
 def dataflow_from_tables(dataflows_df: DataFrame, rules_df: DataFrame, name: str) -> Dataflow:
     from pyspark.sql import functions as F
 
-    specs = dataflows_from_tables(dataflows_df.where(F.col("dataflow") == name), rules_df)
+    named = F.col("dataflow") == name
+    specs = dataflows_from_tables(dataflows_df.where(named), rules_df.where(named))
     if not specs:
         raise SpecError(f"no dataflow named {name!r}")
     return specs[0]

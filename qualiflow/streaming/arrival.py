@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from ..operators.report import count_columns, error_map
 from ..operators.validate import compile_checks
 from ..plans.dataflow import prepare, uri_mapper, write_prepared
-from ..sources.readers import CORRUPT, with_lineage
+from ..sources.readers import with_lineage, parse_json_lines
 from ..spec import Dataflow
 
 log = logging.getLogger(__name__)
@@ -42,11 +42,12 @@ def stream_source(
         .option("maxFilesPerTrigger", max_files)
     )
     if fmt == "json":
-        df = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).json(path)
+        lines = spark.readStream.option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files).text(path)
+        return parse_json_lines(with_lineage(lines), schema)
     elif fmt == "parquet":
         df = reader.parquet(path)
     else:
-        df = reader.option("header", "true").csv(path)
+        df = reader.option("header", "true").option("escape", '"').csv(path)
     return with_lineage(df)
 
 

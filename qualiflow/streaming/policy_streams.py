@@ -22,10 +22,8 @@ def policy_stream(spark: SparkSession, folder: str, name: str = "policy_records"
     """A table's Parquet file(s) in ``folder`` read as a stream with the table's schema."""
     schema = table(spark, folder, name).schema
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
+        # The pattern matches the table itself, be it one file or a folder of part files.
+        spark.readStream.schema(schema).parquet(f"{folder}/{name}.parque[t]")
     )
 
 

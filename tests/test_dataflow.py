@@ -10,7 +10,7 @@ from qualiflow.operators.enrich import add_lineage, enrich
 from qualiflow.operators.validate import validate
 from qualiflow.plans.dataflow import run_all_dataflows, run_dataflow
 from qualiflow.sinks.writers import refuse_overlaps, write_rows
-from qualiflow.sources.readers import read_json, read_source
+from qualiflow.sources.readers import read_json, read_source, text_schema
 from qualiflow.spec import STANDARD_POLICY_RULES, Dataflow, Flags, SpecError
 
 RUN = "2024-01-01 00:00:00"
@@ -190,3 +190,58 @@ def test_empty_side_reads_back_as_no_rows(spark, scratch, fmt):
     rows = run_dataflow(spark, spec, RUN, root=scratch).rows.collect()
     assert len(rows) == 5 and all(r["outcome"] == "OK" for r in rows)
     assert all(r["validation_errors"] == [] for r in rows)
+
+
+def test_lines_with_anything_but_one_object_are_malformed(spark, scratch):
+    # Malformed lines made up for the test.
+    bad = ['{"a": 1} trailing', '{"a": 1', "{a: 1}", "   ", '{"a": 1}{"a": 2}', "[1]", '{"a": 1},', "7"]
+    good = ['{"a": "x"}', '  {"a": 30.0, "a": 31}  ', '{"b": {"c": [1]}}']
+    os.makedirs(scratch + "/in")
+    with open(scratch + "/in/x.json", "w") as f:
+        f.write("\n".join(bad + [""] + good) + "\n")
+    rows = read_json(spark, scratch + "/in", schema=text_schema("a", "b", corrupt=True)).collect()
+    assert sorted(r["_corrupt_record"] for r in rows if r["_corrupt_record"] is not None) == sorted(bad)
+    assert len(rows) == len(bad) + len(good)
+    assert all(r["a"] is None for r in rows if r["_corrupt_record"] is not None)
+
+
+def test_csv_quotes_and_backslashes(spark, scratch):
+    os.makedirs(scratch + "/in")
+    with open(scratch + "/in/x.csv", "w") as f:
+        f.write('a,b\n"AB ""X"" 1","A\\"\n')
+    row = read_source(spark, scratch + "/in", "csv").first()
+    assert (row["a"], row["b"]) == ('AB "X" 1', "A\\")
+
+
+def test_partition_columns_of_a_parquet_source_are_kept(spark, scratch):
+    spark.range(4).selectExpr("id", "id % 2 AS day").write.partitionBy("day").parquet(scratch + "/t")
+    assert set(read_source(spark, scratch + "/t", "parquet").columns) == {"id", "day"}
+
+
+def test_source_inside_a_sink_is_refused_untouched(spark, scratch):
+    from qualiflow.plans.dataflow import run_dataflow
+    from qualiflow.spec import Dataflow, SpecError
+
+    spark.range(3).selectExpr("id AS source_file").write.parquet(scratch + "/ok/old")
+    spec = Dataflow(name="x", source_path=scratch + "/in", source_format="parquet", ok_sink=f"file://{scratch}/ok/", ko_sink=scratch + "/ko", report_sink=scratch + "/report", flags=Flags(), rules=())
+    with pytest.raises(SpecError):
+        run_dataflow(spark, spec, source=f"file:{scratch}/ok/old")
+    assert spark.read.parquet(scratch + "/ok/old").count() == 3 and not os.path.exists(scratch + "/report")
+
+
+def test_a_failed_run_leaves_no_report_and_counts_replaced_columns(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from qualiflow.plans.dataflow import run_dataflow
+    from qualiflow.spec import Dataflow, Flags, Rule
+
+    rule = Rule("source_file", "required", None, None, None, None, 0)
+    spec = Dataflow(name="x", source_path=scratch + "/in", source_format="parquet", ok_sink=scratch + "/ok", ko_sink=scratch + "/ko", report_sink=scratch + "/report", flags=Flags(add_lineage=True), rules=(rule,))
+    rows = spark.range(3).selectExpr("id", "cast(null as string) AS source_file")
+    rows.write.parquet(scratch + "/in")
+    assert run_dataflow(spark, spec).report.first()["error_types"] == {"source_file is missing": 3}
+    assert spark.read.json(scratch + "/report").count() == 1
+    failing = rows.withColumn("id", F.raise_error(F.lit("stopped for the test")).cast("long"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_dataflow(spark, spec, source=failing)
+    assert spark.read.text(scratch + "/report").count() == 0

@@ -55,7 +55,10 @@ def test_quantiles_within_rank_tolerance(spark, data_root, name):
 def test_sample_is_reproducible_and_sized(spark, data_root, name):
     folder = os.path.join(data_root, name)
     a = sorted(map(str, q.sample_rejects(spark, folder).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")  # another split of the same input
     b = sorted(map(str, q.sample_rejects(spark, folder).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert a == b
     ko = q.split_invalid(spark, folder)
     n = ko.count()

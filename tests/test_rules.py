@@ -21,7 +21,7 @@ EDGE_CASES = [
     ("25", False, False, False, False, False, "25-40"),
     (" 30 ", False, False, True, False, True, "25-40"),
     ("30.0", False, False, True, False, True, "25-40"),
-    ("30\n", False, False, False, False, False, "25-40"),
+    ("30\n", False, False, True, False, False, "25-40"),
     ("40", False, False, False, False, False, "25-40"),
     ("40.5", False, False, True, False, True, "41-60"),
     ("60", False, False, False, False, False, "41-60"),

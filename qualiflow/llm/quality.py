@@ -77,8 +77,8 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     concentration step: keep the nearest documents, and estimate from those.
     """
     p = len(FEATURES)
-    middle = rows.groupBy("_group").agg(F.array(*[F.median(x) for x in FEATURES]).alias("mean"))
-    off = rows.join(middle, "_group").groupBy("_group", "mean").agg(*[F.median(F.abs(F.col(x) - F.col("mean")[i])).alias(f"_d{i}") for i, x in enumerate(FEATURES)])
+    middle = rows.groupBy("_group").agg(F.array(*[F.percentile_approx(x, 0.5, 1000) for x in FEATURES]).alias("mean"))
+    off = rows.join(middle, "_group").groupBy("_group", "mean").agg(*[F.percentile_approx(F.abs(F.col(x) - F.col("mean")[i]), 0.5, 1000).alias(f"_d{i}") for i, x in enumerate(FEATURES)])
     spread = [1 / (F.pow(F.col(f"_d{i}") * 1.4826, 2) + LEAST_SPREAD[i] ** 2) for i in range(p)]
     estimates = off.select("_group", "mean", F.array(*[spread[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p)]).alias("precision"))
     first = F.array(*[F.sum(x) for x in FEATURES]).alias("first")

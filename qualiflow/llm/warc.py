@@ -115,10 +115,16 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, dat
     rows = rows.withColumn("digest", F.sha1("payload"))
     stored = rows.where(F.octet_length("payload") >= DEDUPLICATED_BYTES).groupBy("digest").agg(F.max("page_id").alias("largest"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("largest")), F.col("largest"))
+    stored = kept(stored, "stored-payloads")  # its size is known then, and a small one is not shuffled for
     planned = rows.join(stored, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
     packed = kept(planned.mapInArrow(_records(date), "page_id long, size long, record binary"), "records")
-    placed = running_totals(packed, ["page_id", "size", "record"], "size", "before")
-    files = placed.select(F.expr(f"before div {file_bytes}").alias("file"), "page_id", "record")
+    packed = packed.withColumn("name", F.xxhash64("record"))
+    # Places are found from a few bytes of each record; equal records share one.
+    key = ["page_id", "size", "name"]
+    placed = running_totals(packed.select(*key), key, "size", "before").groupBy(*key).agg(F.min("before").alias("before"))
+    placed = placed.select(F.col("page_id").alias("_page"), F.col("name").alias("_name"), F.expr(f"before div {file_bytes}").alias("file"))
+    same = (packed["name"] == F.col("_name")) & packed["page_id"].eqNullSafe(F.col("_page"))
+    files = packed.join(placed, same).select("file", "page_id", "record")
     manifest = files.repartition("file").sortWithinPartitions("file", "page_id", "record").mapInArrow(_write(folder), "number long, file string, n_records long, n_bytes long")
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")

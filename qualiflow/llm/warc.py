@@ -12,6 +12,7 @@ import base64
 import hashlib
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from .staging import filesystem, kept, running_totals
 DEDUPLICATED_BYTES = 1000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_BYTES = 1 << 20
+#: Where pages without an id are sorted.
+NO_PAGE = -(2**63)
 
 
 def _record_id(page_id: int | None) -> str:
@@ -60,13 +63,20 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def _records(date: str):
+def _records(date: str, firsts: list[tuple[int, int]] | None = None):
+    """Make the records; with the first key of each file, also say which file each is for."""
+
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("page_id").to_pylist()
+            ids, names = batch.column("page_id"), batch.column("name")
             columns = [batch.column(c).to_pylist() for c in ("url", "payload", "digest", "refers_to")]
-            packed = [record(i, url, payload, digest, refers, date) for i, url, payload, digest, refers in zip(ids, *columns, strict=True)]
-            yield pa.record_batch([batch.column("page_id"), pa.array([len(x) for x in packed], pa.int64()), pa.array(packed, pa.binary())], names=["page_id", "size", "record"])
+            packed = [record(i, url, payload, digest, refers, date) for i, url, payload, digest, refers in zip(ids.to_pylist(), *columns, strict=True)]
+            if firsts is None:
+                yield pa.record_batch([ids, names, pa.array([len(x) for x in packed], pa.int64())], names=["page_id", "name", "size"])
+                continue
+            keys = zip(ids.fill_null(NO_PAGE).to_pylist(), names.to_pylist(), strict=True)
+            files = pa.array([max(0, bisect_right(firsts, key) - 1) for key in keys], pa.int64())
+            yield pa.record_batch([files, ids, pa.array(packed, pa.binary())], names=["file", "page_id", "record"])
 
     return make
 
@@ -109,22 +119,22 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, dat
 
     A null html is an empty payload and a null url ``about:blank``. Repeated rows of the
     largest id are all responses. Pages without an id come first and are never referred to
-    unless all that share the payload have none. Other columns are not carried.
+    unless all that share the payload have none. Equal rows share a file. Other columns are
+    not carried.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     stored = rows.where(F.octet_length("payload") >= DEDUPLICATED_BYTES).groupBy("digest").agg(F.max("page_id").alias("largest"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("largest")), F.col("largest"))
     stored = kept(stored, "stored-payloads")  # its size is known then, and a small one is not shuffled for
-    planned = rows.join(stored, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
-    packed = kept(planned.mapInArrow(_records(date), "page_id long, size long, record binary"), "records")
-    packed = packed.withColumn("name", F.xxhash64("record"))
-    # Places are found from a few bytes of each record; equal records share one.
-    key = ["page_id", "size", "name"]
-    placed = running_totals(packed.select(*key), key, "size", "before").groupBy(*key).agg(F.min("before").alias("before"))
-    placed = placed.select(F.col("page_id").alias("_page"), F.col("name").alias("_name"), F.expr(f"before div {file_bytes}").alias("file"))
-    same = (packed["name"] == F.col("_name")) & packed["page_id"].eqNullSafe(F.col("_page"))
-    files = packed.join(placed, same).select("file", "page_id", "record")
+    planned = rows.join(stored, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"), F.xxhash64("url", "digest").alias("name"))
+    # Records are made twice, first for their sizes alone: that costs less than to store them in between.
+    sizes = kept(planned.mapInArrow(_records(date), "page_id long, name long, size long"), "record-sizes")
+    placed = running_totals(sizes, ["page_id", "name"], "size", "before")
+    key = F.struct(F.coalesce("page_id", F.lit(NO_PAGE)).alias("page_id"), "name")
+    starts = placed.groupBy(F.expr(f"before div {file_bytes}").alias("file")).agg(F.min(key).alias("first"))
+    firsts = sorted(tuple(row["first"]) for row in starts.collect())  # one short row for each file
+    files = planned.mapInArrow(_records(date, firsts), "file long, page_id long, record binary")
     manifest = files.repartition("file").sortWithinPartitions("file", "page_id", "record").mapInArrow(_write(folder), "number long, file string, n_records long, n_bytes long")
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")

@@ -39,7 +39,10 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     """
     by_name = Window.orderBy(F.col("source").isNull(), F.encode("source", "UTF-8"))
     place = F.row_number().over(by_name) - 1
-    pick = lambda values: F.element_at(F.array(*[F.lit(float(v)) for v in values]), (F.col("_place") % len(values) + 1).cast("int"))
+
+    def pick(values: tuple[float, ...]) -> Column:
+        return F.element_at(F.array(*[F.lit(float(v)) for v in values]), (F.col("_place") % len(values) + 1).cast("int"))
+
     ranked = sizes.withColumn("_place", place).select(
         "source", "source_size", pick(WEIGHTS).alias("weight"), pick([a for a, _ in SCHEDULES]).alias("first_weight"),
         pick([b for _, b in SCHEDULES]).alias("last_weight"), (F.col("source_size") * MOST_EPOCHS).cast("double").alias("_most"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -41,16 +42,17 @@ def quantiles(df: DataFrame, column: str, probabilities: Sequence[float], accura
 
 
 def frequent_shapes(df: DataFrame, min_share: float = 0.01, column: str = "plate_number") -> DataFrame:
-    """Plate shapes that make up at least ``min_share`` of non-NULL plates, with counts.
+    """Plate shapes that make up at least ``min_share`` of non-NULL plates, with estimated counts.
 
-    Shapes are counted with partial aggregation; memory per task is bounded by the number
-    of distinct shapes in that task, and the counts returned are exact (within any
-    tolerance an estimate would need).
+    A sketch of the most frequent shapes merges across tasks, so memory does not grow with
+    the number of shapes. Estimates are off by at most 4 % of ``min_share``; the limit is
+    set that much lower, so no shape is missed.
     """
-    shapes = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(plate_shape(F.col(column)).alias("shape"))
-        .agg(F.count(F.lit(1)).alias("rows_estimate"))
+    tracked = math.ceil(100 / min_share)
+    top = F.call_function("approx_top_k", plate_shape(F.col(column)), F.lit(math.ceil(2 / min_share)), F.lit(tracked))
+    counted = df.where(F.col(column).isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return (
+        counted.select("n", F.inline("top").alias("shape", "rows_estimate"))
+        .where(F.col("rows_estimate") >= 0.96 * min_share * F.col("n"))
+        .select("shape", "rows_estimate")
     )
-    total = shapes.agg(F.sum("rows_estimate")).scalar()
-    return shapes.where(F.col("rows_estimate") >= F.lit(min_share) * total)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from ..functions.rules import UNSIGNED_INT_PATTERN
+from ..spec import Rule
 from .approx import frequent_shapes
-from .validate import quote
+from .validate import compile_checks, quote
 
 CANDIDATE_SCHEMA = (
     "field string, rule string, rule_type string, min_text string, max_text string, "
@@ -65,24 +66,25 @@ def infer_rule_candidates(
         for i, f in enumerate(fields):
             nn = stats[f"nn{i}"]
             if nn == n:
-                out.append((f.name, "required", None, None, None, None, 1.0))
+                out.append((f.name, "required", None, None, None, None))
             if isinstance(f.dataType, StringType):
                 if stats[f"ne{i}"] == n:
-                    out.append((f.name, "not_empty", None, None, None, None, 1.0))
+                    out.append((f.name, "not_empty", None, None, None, None))
                 if nn and stats[f"int{i}"] / nn >= 0.99:
-                    out.append((f.name, "type", "int", None, None, None, stats[f"int{i}"] / nn))
+                    out.append((f.name, "type", "int", None, None, None))
             if isinstance(f.dataType, NumericType) and stats[f"q{i}"]:
                 lo, hi = stats[f"q{i}"]
                 if lo is not None and hi is not None:
-                    out.append((f.name, "between", None, _fmt(lo), _fmt(hi), None, 1.0 - 2 * tail))
+                    out.append((f.name, "between", None, _fmt(lo), _fmt(hi), None))
         shapes = frequent_shapes(accepted, min_shape_share, plate_column).collect()
         if shapes:
-            plate_index = [f.name for f in fields].index(plate_column)
-            total_plates = stats[f"nn{plate_index}"]
-            covered = sum(r["rows_estimate"] for r in shapes)
             ordered = sorted(shapes, key=lambda r: (-r["rows_estimate"], r["shape"]))
             pattern = "^(" + "|".join(shape_regex(r["shape"]) for r in ordered) + ")$"
-            out.append((plate_column, "regex", None, None, None, pattern, covered / total_plates if total_plates else None))
+            out.append((plate_column, "regex", None, None, None, pattern))
+    if out:
+        checked, checks = compile_checks(accepted, [Rule(*r, i) for i, r in enumerate(out)])
+        passed = checked.agg(*[F.count_if(~c.failed).alias(f"p{i}") for i, c in enumerate(checks)]).first()
+        out = [(*r, p / n) for r, p in zip(out, passed, strict=True)]
     cands = spark.createDataFrame(
         [(*r, False) for r in out], CANDIDATE_SCHEMA
     )
@@ -98,8 +100,6 @@ def infer_rule_candidates(
 
 def candidate_rules(candidates: DataFrame) -> list:
     """Candidate rows as rules; there are a few for each column."""
-    from ..spec import Rule
-
     rows = candidates.collect()
     return [
         Rule(r["field"], r["rule"], r["rule_type"], r["min_text"], r["max_text"], r["pattern"], i)
@@ -113,8 +113,6 @@ def rule_impact(accepted: DataFrame, rules: list, group: Column) -> DataFrame:
     All candidates are evaluated in one aggregate (one ``count_if`` per rule) with partial
     aggregation, then unpivoted to one row per group and rule.
     """
-    from .validate import compile_checks
-
     checked, checks = compile_checks(accepted, rules)
     per_group = checked.groupBy(group.alias("group")).agg(
         F.count(F.lit(1)).alias("accepted_rows"),

@@ -96,10 +96,13 @@ def reject_rate_moving_average(df: DataFrame, rules: Sequence[Rule], days: int =
 
     The window runs over one row per calendar day, which does not grow with the data.
     """
-    daily = quality_by_day(df, rules).select("day", "records_loaded", "invalid")
-    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = calendar.join(daily, "day", "left").na.fill(0, ["records_loaded", "invalid"])
+    daily = quality_by_day(df, rules).where(F.col("day").isNotNull())
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    spread = daily.withColumn("_until", until).withColumn("_day", F.explode(F.sequence("day", "_until")))
+    landed = F.col("_day") == F.col("day")  # the other days up to the next landing day have no rows
+    filled = spread.select(
+        F.col("_day").alias("day"), *[F.when(landed, F.col(c)).otherwise(0).alias(c) for c in ("records_loaded", "invalid")]
+    )
     w = Window.orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
     return filled.select(
         "day",

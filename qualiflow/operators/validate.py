@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.rules import failure_predicate
+from ..functions.text import standardize_text
 from ..spec import Rule
 
 ERRORS = "validation_errors"
@@ -167,3 +168,15 @@ def split_valid(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def split_invalid(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return validate(df, rules).ko
+
+
+def recheck(ok: DataFrame, ko: DataFrame, rules: Sequence[Rule], plate: str = "plate_number") -> DataFrame:
+    """Stored OK and KO rows judged again by new ``rules``, on the values they hold.
+
+    Adds previous_outcome, validation_errors and outcome. A row that becomes OK gets its
+    plate standardised; every other value stays, and no row is lost or doubled.
+    """
+    stored = ok.withColumn("previous_outcome", F.lit("OK")).unionByName(ko.withColumn("previous_outcome", F.lit("KO")))
+    judged = collect_errors(stored, rules).withColumn("outcome", F.when(F.size(ERRORS) == 0, "OK").otherwise("KO"))
+    accepted_now = (F.col("previous_outcome") == "KO") & (F.col("outcome") == "OK")
+    return judged.withColumn(plate, F.when(accepted_now, standardize_text(F.col(plate))).otherwise(F.col(plate)))

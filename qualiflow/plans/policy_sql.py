@@ -344,3 +344,36 @@ GROUP BY 1, 2
 
 # Each distinct row once, as the streaming de-duplication leaves them once all rows arrived.
 STREAMING_DEDUP_RECORDS_SQL = f"SELECT DISTINCT {POLICY_COLUMNS_SQL} FROM policy_records"
+
+# Days without a delivery, numbered per broker: neighbouring days keep the same distance
+# from their number and form one gap.
+DELIVERY_GAPS_SQL = """
+WITH sent AS (
+  SELECT DISTINCT regexp_extract(feed_file, '/landing/brokers/([^/]+)/', 1) AS broker, CAST(landed_at AS DATE) AS day
+  FROM policy_records),
+calendar AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM sent),
+missing AS (
+  SELECT b.broker, c.day FROM (SELECT DISTINCT broker FROM sent WHERE broker <> '') b, calendar c
+  WHERE NOT EXISTS (SELECT 1 FROM sent s WHERE s.broker = b.broker AND s.day = c.day)),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY broker ORDER BY day) AS INTEGER) AS run FROM missing)
+SELECT broker, min(day) AS gap_start, max(day) AS gap_end, count(*) AS gap_days FROM runs GROUP BY broker, run
+"""
+
+# Each policy version beside the one before it, where a detail differs.
+POLICY_CHANGE_AUDIT_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY emitted_at NULLS FIRST, landed_at NULLS FIRST,
+    feed_file NULLS FIRST, plate_number NULLS FIRST, driver_age NULLS FIRST, start_date NULLS FIRST, premium NULLS FIRST) AS n
+  FROM policy_records WHERE policy_number IS NOT NULL),
+pairs AS (
+  SELECT b.policy_number, a.emitted_at AS previous_emitted_at, b.emitted_at, b.feed_file,
+    list_filter([
+      CASE WHEN a.driver_age IS DISTINCT FROM b.driver_age THEN 'driver_age' END,
+      CASE WHEN a.plate_number IS DISTINCT FROM b.plate_number THEN 'plate_number' END,
+      CASE WHEN a.start_date IS DISTINCT FROM b.start_date THEN 'start_date' END,
+      CASE WHEN a.premium IS DISTINCT FROM b.premium THEN 'premium' END], lambda x: x IS NOT NULL) AS changed_fields,
+    a.driver_age AS old_driver_age, b.driver_age AS new_driver_age, a.plate_number AS old_plate_number, b.plate_number AS new_plate_number,
+    a.start_date AS old_start_date, b.start_date AS new_start_date, a.premium AS old_premium, b.premium AS new_premium
+  FROM v a JOIN v b ON a.policy_number = b.policy_number AND b.n = a.n + 1)
+SELECT * FROM pairs WHERE len(changed_fields) > 0
+"""

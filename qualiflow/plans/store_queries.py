@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from ..functions.text import broker_of, standardize_text
 from ..operators.components import connected_components
+from ..operators.enrich import enrich_accepted
+from ..operators.history import delivery_gaps as gaps_by_sender
+from ..operators.history import version_changes
 from ..operators.inference import candidate_rules, rule_impact
 from ..operators.inference import infer_rule_candidates as infer
 from ..operators.merge import KeyedTable
 from ..operators.report import REPORT_SCHEMA, quality_report
-from ..operators.validate import validate
+from ..operators.validate import recheck, validate
 from ..sinks.writers import route_ok_ko, write_report, write_rows
 from ..sources.readers import TIMESTAMP_NTZ_FORMAT, read_parquet
-from ..spec import STANDARD_POLICY_RULES, dataflow_from_tables
+from ..spec import STANDARD_POLICY_RULES, Flags, dataflow_from_tables
 from ..workspace import new_folder
-from .dataflow import prepare, run_dataflow
+from .dataflow import OUTCOME, prepare, run_dataflow
 from .tables import POLICY_COLUMNS, policy_records, table, table_path
 
 FIXED_RUN_TIME = "2024-01-01 00:00:00"
@@ -65,37 +68,47 @@ def reingest_rejected(spark: SparkSession, folder: str) -> DataFrame:
     return second.rows
 
 
-def month_starts(df: DataFrame, column: str) -> list[datetime]:
-    """First instants of the calendar months spanned by ``column`` (one small aggregate)."""
-    span = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if span["lo"] is None:
-        return []
-    out, m = [], span["lo"].replace(day=1, hour=0, minute=0, second=0, microsecond=0)
-    while m <= span["hi"]:
-        out.append(m)
-        m = m.replace(year=m.year + (m.month == 12), month=m.month % 12 + 1)
-    return out
-
-
 def upsert_valid_policies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge accepted policy rows (plates standardised) into a current-policy table keyed by
-    policy number, one landing month per batch.
-
-    Each batch is a range predicate on landed_at, which reaches the Parquet scan and skips
-    row groups outside the month.
-    """
+    policy number. The feed is one batch, so the table is rewritten once."""
     spec = _spec(spark, folder, "policy_store")
-    feed = policy_records(spark, folder)
     store = KeyedTable(spark, target or new_folder(spark, "current_policies"), "policy_number", LATEST_VERSION_ORDER)
-    starts = month_starts(feed, "landed_at")
-    result = None
-    for lo, hi in zip(starts, starts[1:] + [None]):
-        month = feed.where(F.col("landed_at") >= F.lit(lo.isoformat(" ")).cast("timestamp_ntz"))
-        if hi is not None:
-            month = month.where(F.col("landed_at") < F.lit(hi.isoformat(" ")).cast("timestamp_ntz"))
-        ok = prepare(month, spec.rules, spec.flags, FIXED_RUN_TIME).ok.select(*POLICY_COLUMNS)
-        result = store.merge(ok)
-    return result if result is not None else feed.limit(0)
+    return store.merge(prepare(policy_records(spark, folder), spec.rules, spec.flags, FIXED_RUN_TIME).ok.select(*POLICY_COLUMNS))
+
+
+def policy_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which details of a policy changed from one version to the next, with old and new values."""
+    details = ("driver_age", "plate_number", "start_date", "premium")
+    changes = version_changes(policy_records(spark, folder), "policy_number", LATEST_VERSION_ORDER, details)
+    values = [c for d in details for c in (F.col(f"previous.{d}").alias(f"old_{d}"), F.col(d).alias(f"new_{d}"))]
+    return changes.select(
+        "policy_number", F.col("previous.emitted_at").alias("previous_emitted_at"), "emitted_at", "feed_file", "changed_fields", *values
+    )
+
+
+def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of days on which a broker sent no file, to chase missing deliveries."""
+    return gaps_by_sender(policy_records(spark, folder))
+
+
+def apply_rule_change(spark: SparkSession, folder: str, run_time: datetime | str = FIXED_RUN_TIME) -> DataFrame:
+    """Store the policies under the rules of legacy_text, then move those that the rules of
+    policy_store judge differently.
+
+    The stores are the two outcome folders of one table. The new ones are written beside the
+    old, in one job, and count once their report is there; a failed job leaves the old ones.
+    """
+    before, after = _spec(spark, folder, "legacy_text"), _spec(spark, folder, "policy_store")
+    root = new_folder(spark, "rule_change")
+    v = validate(policy_records(spark, folder), before.rules)
+    ok = enrich_accepted(v.ok, Flags(standardize_plate=before.flags.standardize_plate))
+    route_ok_ko(ok.select(*POLICY_COLUMNS), v.ko.select(*POLICY_COLUMNS), root + "/old/ok", root + "/old/ko", "parquet")
+    schema = policy_records(spark, folder).schema
+    stored = [spark.read.schema(schema).parquet(f"{root}/old/{side}") for side in ("ok", "ko")]
+    moved = recheck(*stored, after.rules)
+    moved.write.partitionBy(OUTCOME).parquet(root + "/new/rows")
+    write_report(quality_report(stored[0].unionByName(stored[1]), after.rules, run_time), root + "/new/report")
+    return spark.read.schema(moved.schema).parquet(root + "/new/rows")
 
 
 def _ko(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,9 +207,14 @@ def linked_policy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.join(sizes, "group_id").select("policy_number", "group_id", "group_size")
 
 
+def _accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that pass the rules of policy_store."""
+    return validate(policy_records(spark, folder), _spec(spark, folder, "policy_store").rules).ok.select(*POLICY_COLUMNS)
+
+
 def infer_rule_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate rules (required fields, ranges, plate patterns) learned from accepted rows."""
-    accepted = _ok(spark, folder).select(*POLICY_COLUMNS)
+    accepted = _accepted(spark, folder)
     rules = table(spark, folder, "dataflow_rules").where(F.col("dataflow") == "policy_store")
     return infer(spark, accepted, rules)
 
@@ -204,7 +222,7 @@ def infer_rule_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def rule_impact_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Per broker, how many currently accepted rows each candidate rule learned from the
     accepted rows would reject, to judge a spec change before making it."""
-    accepted = _ok(spark, folder).select(*POLICY_COLUMNS)
+    accepted = _accepted(spark, folder)
     rules = table(spark, folder, "dataflow_rules").where(F.col("dataflow") == "policy_store")
     proposals = candidate_rules(infer(spark, accepted, rules).where(~F.col("in_spec")))
     impact = rule_impact(accepted, proposals, broker_of(F.col("feed_file")))

@@ -50,7 +50,8 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 10, id_col: str = "doc
     all others, and rows that share an id are treated alike.
     """
     gone = spread_lines(docs, min_sites, id_col, text_col, site_col)
-    joined = docs.join(gone, known_id(id_col) == F.col("_id"), "left")
+    # This list grows with the corpus, so it is merged at every size and never broadcast.
+    joined = docs.join(gone.hint("merge"), known_id(id_col) == F.col("_id"), "left")
     lines = F.split(F.col(text_col), "\n")
     left = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(F.col("_lines"), line_hash(line)), F.lit(False)))
     n_lines = F.coalesce(F.size(lines), F.lit(0))

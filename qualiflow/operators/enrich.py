@@ -17,7 +17,7 @@ from ..functions.buckets import AGE_BANDS, Band, band_of
 from ..functions.hashing import ingestion_id
 from ..functions.text import standardize_text
 from ..spec import Flags
-from .validate import quote, resolve_field
+from .validate import ERRORS, quote, resolve_field
 
 # Hidden column that readers fill with each row's file URI at scan time.
 LINEAGE = "_source_file_uri"
@@ -121,6 +121,19 @@ def enrich_accepted(df: DataFrame, flags: Flags) -> DataFrame:
     return df
 
 
+def enrich_checked(df: DataFrame, flags: Flags, run_time: datetime | str | None = None) -> DataFrame:
+    """The same steps in one pass over rows of both outcomes, told apart by their error list."""
+    accepted = F.size(ERRORS) == 0
+    df = enrich_both(df, flags, run_time)
+    plate = resolve_field(df.schema, "plate_number")
+    if flags.standardize_plate and plate is not None:
+        df = _set(df, "plate_number", F.when(accepted, standardize_text(plate)).otherwise(plate))
+    if flags.add_age_bucket and resolve_field(df.schema, "driver_age") is not None:
+        df = add_bucket(df)
+        df = _set(df, "driver_age_bucket", F.when(accepted, F.col("driver_age_bucket")))
+    return df
+
+
 def enrich(ok: DataFrame, ko: DataFrame, flags: Flags, run_time: datetime | str | None = None):
     """Apply the enabled steps in the engine's fixed order; unknown flags are ignored."""
     run_time = format_run_time(run_time)

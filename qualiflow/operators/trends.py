@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import broker_of
 from ..spec import Rule
+from ..workspace import checkpoint_root
 from .report import count_columns, error_map
 from .validate import any_failed, compile_checks
 
@@ -117,7 +118,8 @@ def reject_rate_moving_average(df: DataFrame, rules: Sequence[Rule], days: int =
 def anomalous_files(df: DataFrame, rules: Sequence[Rule], sigmas: float = 3.0) -> DataFrame:
     """Files whose reject rate r exceeds mean + sigmas * population std over files (each file
     weighing one); z = (r - mean) / std. No rows when std is 0."""
-    rates = file_reject_rates(df, rules)
+    checkpoint_root(df.sparkSession)
+    rates = file_reject_rates(df, rules).checkpoint()  # read twice, a row per file
     stats = rates.agg(F.avg("reject_rate").alias("m"), F.stddev_pop("reject_rate").alias("s"))
     m = stats.select("m").scalar()
     s = stats.select("s").scalar()

@@ -73,8 +73,14 @@ def write_prepared(
     ko_path: str,
     report_path: str | None,
     fmt: str | None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write OK and KO, then the report built from the writes' metrics; returns the report."""
+    """Write OK and KO, then the report built from the writes' metrics; returns the report.
+
+    ``by`` names columns whose values become subfolders of both row sinks.
+    """
+    # Rows of one subfolder are brought together first, in as many tasks as they need.
+    ok = prepared.ok.hint("rebalance", *[F.col(c) for c in by]) if by else prepared.ok
     tag = uuid.uuid4().hex[:10]
     ok_obs = Observation(f"ok_{tag}")
     ko_obs = Observation(f"ko_{tag}")
@@ -90,12 +96,12 @@ def write_prepared(
     # executors; the report waits for both.
     with ThreadPoolExecutor(max_workers=2) as pool:
         done = [
-            pool.submit(write_rows, prepared.ok.observe(ok_obs, F.count(F.lit(1)).alias("rows")), ok_path, fmt),
+            pool.submit(write_rows, ok.observe(ok_obs, F.count(F.lit(1)).alias("rows")), ok_path, fmt, by=by),
             # Rejected rows are a small share of every input split; rebalancing lets adaptive
             # execution write them as files of the advisory size instead of one small file
             # per split. The metrics sit above that shuffle, in the write's result stage,
             # where Spark applies each task's counts exactly once.
-            pool.submit(write_rows, prepared.ko.hint("rebalance").observe(ko_obs, *ko_metrics), ko_path, fmt),
+            pool.submit(write_rows, prepared.ko.hint("rebalance", *[F.col(c) for c in by]).observe(ko_obs, *ko_metrics), ko_path, fmt, by=by),
         ]
         for f in done:
             f.result()

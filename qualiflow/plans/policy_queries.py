@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.buckets import AGE_BANDS
 from ..functions.text import standardize_text
 from ..operators import approx, profile, report, trends
-from ..operators.enrich import add_bucket, add_ingestion_dt, add_ingestion_id, enrich
+from ..operators.enrich import add_bucket, add_ingestion_dt, add_ingestion_id, enrich_checked
 from ..operators.validate import any_failed, backfill_missing_fields, collect_errors, compile_checks, validate
 from ..spec import STANDARD_POLICY_RULES, Rule, dataflow_from_tables
 from .dataflow import OUTCOME
@@ -124,9 +124,8 @@ def add_bucket_query(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_by_flags_query(spark: SparkSession, folder: str, run_time: datetime | str = FIXED_RUN_TIME) -> DataFrame:
     """The fleet_ingestion spec's flags applied to validated policy rows, in fixed order."""
     spec = dataflow_from_tables(table(spark, folder, "dataflows"), table(spark, folder, "dataflow_rules"), "fleet_ingestion")
-    v = validate(_policies(spark, folder), RULES)
-    ok, ko = enrich(v.ok, v.ko, spec.flags, run_time)
-    return ok.withColumn(OUTCOME, F.lit("OK")).unionByName(ko.withColumn(OUTCOME, F.lit("KO")), allowMissingColumns=True)
+    enriched = enrich_checked(collect_errors(_policies(spark, folder), RULES), spec.flags, run_time)
+    return enriched.withColumn(OUTCOME, F.when(F.size("validation_errors") == 0, "OK").otherwise("KO"))
 
 
 def duplicate_ingestion_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ Outputs go to new folders under the session's checkpoint folder unless a folder
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,12 @@ from ..operators.inference import infer_rule_candidates as infer
 from ..operators.merge import KeyedTable
 from ..operators.report import REPORT_SCHEMA, quality_report
 from ..operators.validate import recheck, validate
+from ..sinks.published import PublishedRuns
 from ..sinks.writers import route_ok_ko, write_report, write_rows
 from ..sources.readers import TIMESTAMP_NTZ_FORMAT, read_parquet
 from ..spec import STANDARD_POLICY_RULES, Flags, dataflow_from_tables
 from ..workspace import new_folder
-from .dataflow import OUTCOME, prepare, run_dataflow
+from .dataflow import OUTCOME, prepare, read_dataflow_source, run_dataflow, write_prepared
 from .tables import POLICY_COLUMNS, policy_records, table, table_path
 
 FIXED_RUN_TIME = "2024-01-01 00:00:00"
@@ -54,6 +56,26 @@ def run_dataflow_parquet(
     return result.rows
 
 
+def publish_policies(spark: SparkSession, folder: str, store: PublishedRuns, run_time: datetime | str) -> int:
+    """Run the policy_store spec on the policy feed and publish the run; returns its number."""
+    spec = _spec(spark, folder, "policy_store")
+    return store.publish(prepare(read_dataflow_source(spark, spec, table_path(folder, "policy_records")), spec.rules, spec.flags, run_time))
+
+
+def reload_days(spark: SparkSession, folder: str, deliveries: Sequence[str], day: str = "landing_day") -> DataFrame:
+    """Load deliveries of policies one after the other and return the history they leave.
+
+    A delivery is a Parquet table partitioned by ``day`` and brings whole days: its rows
+    replace all earlier ones of those days, accepted or rejected. Each load writes a report.
+    """
+    spec = _spec(spark, folder, "policy_store")
+    store = PublishedRuns(spark, new_folder(spark, "history"))
+    for delivery in deliveries:
+        prepared = prepare(read_dataflow_source(spark, spec, delivery), spec.rules, spec.flags, FIXED_RUN_TIME)
+        store.publish(prepared, by=[day])
+    return store.newest(prepared, day)
+
+
 def reingest_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """Run policy_store, read its rejected rows back as a Parquet source and run them again.
 
@@ -171,10 +193,8 @@ def sink_route_ok_ko(
 def sink_report(spark: SparkSession, folder: str, run_time: datetime | str = FIXED_RUN_TIME) -> DataFrame:
     """Write OK and KO rows, then the quality report as a one-row table; read the report back."""
     root = new_folder(spark, "report_run")
-    df = policy_records(spark, folder)
-    v = validate(df, STANDARD_POLICY_RULES)
-    route_ok_ko(v.ok, v.ko, root + "/ok", root + "/ko", "parquet")
-    write_report(quality_report(df, STANDARD_POLICY_RULES, run_time), root + "/report")
+    prepared = prepare(policy_records(spark, folder), STANDARD_POLICY_RULES, Flags(), run_time)
+    write_prepared(spark, prepared, root + "/ok", root + "/ko", root + "/report", "parquet")
     return spark.read.schema(REPORT_SCHEMA).json(root + "/report")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -36,17 +36,19 @@ def write_rows(
     fmt: str | None = "json",
     mode: str = "overwrite",
     files: int | None = None,
+    by: Sequence[str] = (),
 ) -> None:
     """Write ``df`` to a folder. JSON Lines leave NULL fields out of each object.
 
-    ``files`` compacts the output to exactly that many data files.
+    ``files`` compacts the output to exactly that many data files; ``by`` names columns
+    whose values become subfolders.
     """
     if df is None:
         return
     name = sink_format(fmt)
     if files is not None:
         df = df.repartition(files)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).partitionBy(*by)
     if files is not None:
         writer = writer.option("maxRecordsPerFile", 0)
     if name == "json":

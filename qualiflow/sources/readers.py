@@ -8,12 +8,15 @@ and shuffles, where ``input_file_name()`` would return "".
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.text import file_uri
 from ..operators.enrich import LINEAGE
+from ..operators.validate import quote
 from ..spec import SOURCE_FORMATS, SpecError
 
 CORRUPT = "_corrupt_record"
@@ -86,6 +89,15 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*fields, *[c for c in lines.columns if c != "value"])
 
 
+def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rows of a ``value`` column of CSV lines without their header, read as ``read_csv``
+    reads a file; other columns are kept behind the fields. Lines of blanks give no row."""
+    fields = ", ".join(f"{quote(n)} string" for n in names)
+    row = F.from_csv("value", fields, {"mode": "PERMISSIVE", "escape": '"'})
+    others = [c for c in lines.columns if c != "value"]
+    return lines.where(F.col("value").rlike(r"[^\x00-\x20]")).select(row.alias("_row"), *others).select("_row.*", *others)
+
+
 def read_csv(spark: SparkSession, path: str, lineage: bool = False) -> DataFrame:
     """CSV with a header line in every file; all columns are text.
 

@@ -33,7 +33,8 @@ def spread_lines(docs: DataFrame, min_sites: int, id_col: str, text_col: str, si
     sketches = found.groupBy("_line").agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.coalesce("_site", F.lit("")), SKETCH_BITS)).alias("_sites"))
     low, high = min_sites * (1 - SKETCH_ERROR), min_sites * (1 + SKETCH_ERROR)
     near = sketches.where(F.col("_sites").between(low, high)).select("_line")
-    counted = found.join(near, "_line", "left_semi").groupBy("_line", "_site").agg(F.lit(1).alias("_one")).groupBy("_line").agg(F.count(F.lit(1)).alias("_sites"))
+    # Pairs are reduced before they meet by line, so a line in a third of the documents is a few rows there.
+    counted = found.select("_line", "_site").distinct().join(near, "_line", "left_semi").groupBy("_line").agg(F.count(F.lit(1)).alias("_sites"))
     boilerplate = sketches.where(F.col("_sites") > high).select("_line").unionByName(counted.where(F.col("_sites") >= min_sites).select("_line"))
     return found.where("_id > _first").join(boilerplate, "_line", "left_semi").groupBy("_id").agg(F.collect_set("_line").alias("_lines"))
 

@@ -7,10 +7,8 @@ The plan is one annotated frame per side::
                                                                  +-> report -> sink (last)
 
 Each row sink keeps its side of the source and writes in parallel; the two row sinks run
-as concurrent jobs, and the report is written after both. Text sources (JSON,
-CSV) are parsed once and kept (memory and disk) for the two sinks; Parquet sources are
-scanned per sink, which is cheaper than caching them. A lost cached block is recomputed
-from the source. The report needs no pass of its own: the counts are gathered as metrics of the two
+as concurrent jobs, and the report is written after both. Each sink reads the source for
+itself, so a run needs no room for a copy of it. The report needs no pass of its own: the counts are gathered as metrics of the two
 writes (``DataFrame.observe``), which Spark applies once per successful task, so retried
 tasks or lost executors do not double count. Overlapping paths and unknown formats are
 refused before anything is read or written.
@@ -169,16 +167,15 @@ def run_dataflow(
     root: str | None = None,
     source: str | DataFrame | None = None,
     source_schema: StructType | None = None,
-    persist: bool | None = None,
+    persist: bool = False,
 ) -> RunResult:
     """Run one spec: refuse unsafe specs, read, validate, enrich, write OK, KO, then the report.
 
     ``root`` re-roots the spec's URIs (for example into a scratch or test folder);
     ``source`` replaces the spec's source with another path or an already-read frame.
     ``source_schema`` declares the JSON source's fields (all read as text), which skips the
-    schema inference pass over the data. ``persist`` keeps the parsed source between the
-    two row sinks; by default it does so for text formats (JSON, CSV), whose parsing costs
-    more than caching, and not for Parquet, whose scans are cheap and pruned.
+    schema inference pass over the data. ``persist`` keeps the parsed source in memory and on
+    disk between the two row sinks, for small sources that are slow to parse.
     Returns the rows written (with ``outcome``) as a lazy frame and the report.
     """
     spec.check_runnable()
@@ -191,8 +188,6 @@ def run_dataflow(
         df = source
     else:
         df = read_dataflow_source(spark, spec, path, source_schema)
-    if persist is None:
-        persist = not isinstance(source, DataFrame) and spec.reader_format != "parquet"
     if persist:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -1,7 +1,9 @@
 """Remove passages that repeat: runs of sentences that stood somewhere before.
 
-Every run of three consecutive sentences is hashed and matched across the corpus. Of a
-repeated run, the first occurrence stays; sentences that any other occurrence covers go.
+Every run of three consecutive sentences is hashed and matched across the corpus. Long
+sentences are cut into parts at words that their surroundings pick, and runs of 24 words are
+matched from there too, so that shared passages are found wherever they begin. Of a repeated
+run, the first occurrence stays; sentences and parts that any other occurrence covers go.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,47 +20,65 @@ from .staging import kept, known_id
 from .textarrays import LOWER, byte_arrays, gather, list_array, slices, span_hashes, window_hashes, words
 
 RUN = 3
-#: A sentence of more words is cut after words that a hash picks, so that long passages
-#: without full stops match too, wherever they begin.
-LONG_SENTENCE, CUT_ONE_IN = 16, 8
+#: A sentence of more words is cut, into parts of at most as many.
+LONG_SENTENCE = 8
+#: Words that are matched from the start of a part. Any shared passage of this and
+#: LONG_SENTENCE together holds such a start and all words from there, or three sentences.
+RUN_WORDS = 24
 
 _STOP = np.zeros(256, dtype=bool)
 _STOP[list(b".!?")] = True
 
 
-def sentences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each sentence begins (its first word), its name, and each text's first sentence.
+def sentences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where words begin, their names, the first word of each part, whether a sentence
+    begins there, and each text's first part.
 
     A sentence ends with a word that ends in a full stop, exclamation or question mark, or
-    before a line break. Its name tells its words, whatever their case or the blanks between.
+    before a line break. A word's name is the same in any case. Of any LONG_SENTENCE words
+    in a row at which no sentence begins, a part begins at the one with the smallest name.
     """
     starts, ends, first = words(data, bounds)
     if not len(starts):
-        return starts, np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return starts, np.zeros(0, np.uint64), starts, np.zeros(0, bool), np.zeros(len(bounds), np.int64)
     names = span_hashes(LOWER[data], starts, ends)
     breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
-    last = _STOP[data[ends - 1]]
-    last[:-1] |= breaks[starts[1:]] > breaks[ends[:-1]]
-    last[first[1:][first[1:] > first[:-1]] - 1] = True
-    opening = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1])
-    length = np.diff(np.append(opening, len(starts)))
-    last |= np.repeat(length > LONG_SENTENCE, length) & (names % np.uint64(CUT_ONE_IN) == 0)
-    closing = np.flatnonzero(last) + 1
-    opening = np.concatenate([[0], closing[:-1]])
-    return starts[opening], span_hashes(names, opening, closing), np.searchsorted(opening, first)
+    whole = np.ones(len(starts), bool)
+    whole[1:] = _STOP[data[ends[:-1] - 1]] | (breaks[starts[1:]] > breaks[ends[:-1]])
+    whole[first[:-1][first[1:] > first[:-1]]] = True
+    opens = whole.copy()
+    if len(names) >= LONG_SENTENCE:
+        near = np.lib.stride_tricks.sliding_window_view(np.where(whole, np.uint64(0), names), LONG_SENTENCE)
+        opens[near.argmin(axis=1) + np.arange(len(near))] = True
+    opening = np.flatnonzero(opens)
+    return starts, names, opening, whole[opening], np.searchsorted(opening, first)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            _, names, first = sentences(*byte_arrays(part.column("text")))
+            _, names, opening, whole, first = sentences(*byte_arrays(part.column("text")))
+            edges = np.append(opening, len(names))
             row = np.repeat(np.arange(part.num_rows), np.diff(first))
-            run = window_hashes(names, RUN)
-            n = len(run)
-            whole = np.flatnonzero(row[:n] == row[RUN - 1 :]) if n else np.zeros(0, np.int64)
+            # Three sentences.
+            begin = np.append(np.flatnonzero(whole), len(opening))
+            run = window_hashes(span_hashes(names, edges[begin[:-1]], edges[begin[1:]]), RUN)
+            at, to = begin[: len(run)], begin[RUN:]
+            inside = to <= first[row[at] + 1]
+            run, at, to = run[inside], at[inside], to[inside]
+            # Words from the start of a part, unless they are short sentences only, which the others cover.
+            long = np.flatnonzero(opening + RUN_WORDS <= edges[first[row + 1]])
+            until = np.searchsorted(edges, opening[long] + RUN_WORDS, side="right") - 1
+            beyond = np.searchsorted(edges, opening[long] + RUN_WORDS)
+            total = np.concatenate([[0], np.cumsum(whole)])
+            n_whole = total[beyond] - total[long]
+            needed = (n_whole < beyond - long) | (n_whole < RUN + 2)
+            long, until = long[needed], until[needed]
+            run = np.concatenate([run, span_hashes(names, opening[long], opening[long] + RUN_WORDS)])
+            at, to = np.concatenate([at, long]), np.concatenate([to, until])
             yield pa.record_batch(
-                [pa.array(run[whole].view(np.int64)), part.column("id").take(pa.array(row[whole])), pa.array((whole - first[row[whole]]).astype(np.int32))],
-                names=["run", "id", "at"],
+                [pa.array(run.view(np.int64)), part.column("id").take(pa.array(row[at])), pa.array((at - first[row[at]]).astype(np.int32)), pa.array((to - at).astype(np.int32))],
+                names=["run", "id", "at", "size"],
             )
 
 
@@ -65,15 +86,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             data, bounds = byte_arrays(part.column("text"))
-            begin, _, first = sentences(data, bounds)
-            gone = np.zeros(len(begin) + RUN, bool)
-            for row, places in enumerate(part.column("places").to_pylist()):
-                if places:
-                    at = np.array(places) + first[row]
-                    # Rows that share an id can be shorter than the text that had the run.
-                    for k in range(RUN):
-                        gone[(at + k)[at + k < first[row + 1]]] = True
-            gone = gone[: len(begin)]
+            starts, _, opening, _, first = sentences(data, bounds)
+            begin = starts[opening]
+            places = part.column("places")
+            row = np.repeat(np.arange(part.num_rows), pc.fill_null(pc.list_value_length(places), 0).to_numpy(zero_copy_only=False))
+            at, size = (x.to_numpy(zero_copy_only=False) for x in places.flatten().flatten())
+            # Rows that share an id can be shorter than the text that had the run.
+            at, to = (np.minimum(first[row] + x, first[row + 1]) for x in (at, at + size))
+            change = np.bincount(at, minlength=len(begin) + 1) - np.bincount(to, minlength=len(begin) + 1)
+            gone = np.cumsum(change)[:-1] > 0
             # A sentence reaches to the next one; blanks before the first belong to none.
             edges = np.union1d(begin, bounds)
             stays = np.ones(len(edges) - 1, bool)
@@ -93,20 +114,21 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The texts without repeated passages.
 
     Returns a row per input row: doc_id, n_sentences, n_removed, removed (the places of the
-    sentences that went, from 0) and text (what is left). First is what has the smallest
-    doc_id, and within a document what comes first. Runs also repeat within a document.
+    sentences that went, from 0) and text (what is left). Each part of a long sentence counts
+    as one. First is what has the smallest doc_id, and within a document what comes first.
+    Runs also repeat within a document. Passages of 32 or more shared words are always found.
 
-    A null text counts as empty; texts of fewer than three sentences lose nothing. Rows
+    A null text counts as empty; texts of fewer than three sentences and 24 words lose nothing. Rows
     that share an id lose what any of them would. Rows without an id come after all
     others. Other columns are not carried.
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), known_id(id_col).alias("id"), docs[text_col].cast("string").alias("text"))
-    runs = kept(texts.select("id", "text").mapInArrow(_runs, "run long, id long, at int"), "runs")
+    runs = kept(texts.select("id", "text").mapInArrow(_runs, "run long, id long, at int, size int"), "runs")
     repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("run")
     runs = kept(runs.join(repeated, "run"), "repeated-runs", instead_of=runs)
     first = runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("_first"))
     later = runs.join(first, "run").where(F.struct("id", "at") != F.col("_first"))
-    places = later.groupBy("id").agg(F.collect_set("at").alias("places"))
+    places = later.groupBy("id").agg(F.collect_set(F.struct("at", "size")).alias("places"))
     return texts.join(places, "id", "left").select("doc_id", "text", "places").mapInArrow(
         _remove, "doc_id long, n_sentences long, n_removed long, removed array<int>, text string"
     )

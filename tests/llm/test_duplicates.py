@@ -102,6 +102,20 @@ def test_repeated_runs_keep_the_first_and_all_else(spark):
     assert odd.count() == len(rows())
 
 
+@pytest.mark.parametrize("sentence", [16, 1000])
+def test_shared_passages_are_found_wherever_they_begin(spark, sentence):
+    # Made-up passages of 51 words that start in mid-sentence, each in two documents.
+    data = []
+    for k in range(200):
+        words = prose(k, 51).replace(".", "").lower().split()
+        passage = [w + "." * (i % sentence == sentence // 2) for i, w in enumerate(words)]
+        data += [(2 * k + i, " ".join(prose(1000 + 2 * k + i, 31).split()[:30] + passage + prose(5000 + 2 * k + i, 30).split())) for i in (0, 1)]
+    found = {r.doc_id: r for r in remove_repeated_runs(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert all(found[i].text == t for i, t in data if i % 2 == 0)
+    left = [len(found[i].text.split()) for i, _ in data if i % 2]
+    assert min(left) >= 60 and max(left) < 60 + 51 - 20
+
+
 def test_spread_lines_follow_exact_site_counts(spark):
     data = [(i, f"Shared by all\nown line {i}\n  on half \nown too {i}" if i % 2 else f"Shared by all\nown line {i}", f"site{i % 12}", i) for i in range(48)]
     data += [(100, None, "site1", 0), (101, "Shared by all", None, 0), (None, "Shared by all\nlast", "site2", 0)]

@@ -3,7 +3,8 @@
 Each document is a vector of transformed text statistics. For each language and source,
 the minimum-covariance-determinant estimate finds the mean and covariance of the most
 concentrated three quarters of the documents, so junk does not shape what counts as usual;
-documents far from it by Mahalanobis distance are rejected. All documents take part in
+documents far from it by Mahalanobis distance are rejected. Where a source has few documents
+of a language, all documents of that language say what is usual. All documents take part in
 every step: a step is two aggregations, of which one row per group leaves the tasks.
 """
 
@@ -27,7 +28,7 @@ LEAST_SPREAD = (0.02, 0.03, 0.3, 0.3)
 CORE = 0.75
 CONSISTENCY = 1.487
 STEPS = 4
-#: Groups with fewer documents are estimated together.
+#: Documents that an estimate takes at least.
 SMALL_GROUP = 50
 #: Distance in robust standard deviations beyond which a document is rejected.
 FARTHEST = 8.0
@@ -99,17 +100,21 @@ def judge_quality(docs: DataFrame, farthest: float = FARTHEST, id_col: str = "do
     distance (robust standard deviations from its group; null if base_failed) and kept.
 
     Null and blank texts fail the base rules. A null language or source is a value of its
-    own, groups under fifty documents are estimated together, repeated rows count each,
-    and other columns are not carried.
+    own, repeated rows count each, and other columns are not carried. Groups under fifty
+    documents are measured against their whole language; if that has under fifty too, no
+    document of it is an outlier, and distance is null.
     """
-    rows = docs.select(docs[id_col].alias("doc_id"), F.to_json(F.array(docs[lang_col].cast("string"), docs[source_col].cast("string"))).alias("_kind"), docs[text_col].alias("_body"))
-    counted = text_counts(rows, "_body", ("doc_id", "_kind"))
+    rows = docs.select(docs[id_col].alias("doc_id"), F.to_json(F.array(docs[lang_col].cast("string"))).alias("_lang"), F.to_json(F.array(docs[lang_col].cast("string"), docs[source_col].cast("string"))).alias("_kind"), docs[text_col].alias("_body"))
+    counted = text_counts(rows, "_body", ("doc_id", "_lang", "_kind"))
     x = F.when(~base_failed(), F.array(*features()))
     counted = kept(counted.withColumn("base_failed", base_failed()).select("*", *[x[i].alias(name) for i, name in enumerate(FEATURES)]), "text-counts")
     passed = counted.where(~F.col("base_failed"))
-    large = passed.groupBy("_kind").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= SMALL_GROUP).select("_kind", F.col("_kind").alias("_large"))
-    group = F.coalesce("_large", F.lit("small groups")).alias("_group")
-    estimates = robust_estimates(passed.join(large, "_kind", "left").select(group, *FEATURES))
-    judged = counted.join(large, "_kind", "left").withColumn("_group", group).join(estimates, "_group", "left")
-    judged = judged.withColumn("distance", F.when(~F.col("base_failed"), F.sqrt(F.greatest(_distance(), F.lit(0.0)))))
-    return judged.withColumn("kept", F.coalesce(F.col("distance") <= farthest, F.lit(False))).drop("_kind", "_large", "_group", "mean", "precision", *FEATURES)
+    kinds = passed.groupBy("_lang", "_kind").agg(F.count(F.lit(1)).alias("_n"))
+    languages = kinds.groupBy("_lang").agg(F.sum("_n").alias("_all"), F.min("_n").alias("_least"))
+    own = F.when(F.col("_n") >= SMALL_GROUP, F.col("_kind"))
+    shared = F.when((F.col("_all") >= SMALL_GROUP) & (F.col("_least") < SMALL_GROUP), F.col("_lang"))
+    groups = kept(kinds.join(languages, "_lang").select("_kind", F.coalesce(own, shared).alias("_group"), F.array_compact(F.array(own, shared)).alias("_shapes")), "groups")
+    estimates = robust_estimates(passed.join(groups.select("_kind", "_shapes"), "_kind").select(F.explode("_shapes").alias("_group"), *FEATURES))
+    judged = counted.join(groups.select("_kind", "_group"), "_kind", "left").join(estimates, "_group", "left")
+    judged = judged.withColumn("distance", F.when(~F.col("base_failed") & F.col("mean").isNotNull(), F.sqrt(F.greatest(_distance(), F.lit(0.0)))))
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= farthest, F.lit(True))).drop("_lang", "_kind", "_group", "mean", "precision", *FEATURES)

@@ -40,6 +40,20 @@ def test_quality_rejects_outliers_only(spark):
     assert {r.doc_id for r in found.where("NOT kept").collect()} == {i for i, *_ in junk}
 
 
+def test_quality_measures_small_groups_by_their_language(spark):
+    # Made-up languages: one with short words, two with very long ones, and junk among small sources.
+    def long_words(i):
+        return prose(i, 240).replace(" ", "").replace("\n", " ") + " " + " ".join(prose(i + k, 8).replace(" ", "") for k in range(12))
+
+    data = [(i, prose(i, 60 + i % 90), "en", f"s{i % 40}") for i in range(400)]
+    data += [(1000 + i, long_words(i), "zh", f"s{i % 12}") for i in range(60)]
+    data += [(2000 + i, long_words(500 + i), "th", "s1") for i in range(5)]
+    junk = [(3000 + i, " | ".join(prose(i, 80).split()), "en", f"s{i}") for i in range(20)]
+    found = judge_quality(spark.createDataFrame(data + junk, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {i for i, *_ in junk}
+    assert {r.doc_id for r in found if r.distance is None} == set(range(2000, 2005))
+
+
 def targets(sizes):
     """Shares by weight, held at three times a source's size, found by repeated sharing."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))

@@ -39,16 +39,21 @@ def learn_rotation(vectors: np.ndarray, seed: int) -> np.ndarray:
     return rotation
 
 
-def table_plan(rows: int, dims: int, cosine: float) -> tuple[int, int]:
+def table_plan(rows: int, dims: int, cosine: float, spread: float = 1.0) -> tuple[int, int]:
     """Bits of a substring and number of tables.
 
     A substring has about as many values as there are vectors, so a table's buckets stay
     small at any size. Two vectors at an angle differ in a bit with the angle's share of
-    180 degrees, which says how many tables the wanted recall takes.
+    180 degrees, which says how many tables the wanted recall takes. The angle is the one
+    seen from the centre, from which the vectors' mean squared distance is ``spread``: the
+    more the vectors have in common, the wider it is. Where that takes as many tables as
+    there are vectors, one table without bits compares all pairs for less.
     """
     bits = min(dims, 32, max(6, math.ceil(math.log2(max(rows, 2)))))
-    same = (1 - math.acos(cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - RECALL) / math.log(1 - same))
+    centred = max(0.0, 1 - (1 - cosine) / max(spread, 1 - cosine, 1e-12))
+    same = (1 - math.acos(centred) / math.pi) ** bits
+    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - same)) if same < 1 else 1
+    return (bits, tables) if tables < rows else (0, 1)
 
 
 def unit_vectors(column: pa.Array, dims: int) -> np.ndarray:
@@ -105,13 +110,14 @@ def linked_vectors(rows: DataFrame, cosine: float = 0.95, id_col: str = "vec_id"
     classes = given.where("vector IS NOT NULL").groupBy("name", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     classes = kept(classes, "vectors")
     count, dims = classes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    bits, tables = table_plan(count, dims, cosine)
-    per_rotation = dims // bits
     sample = classes.orderBy(F.xxhash64("name")).limit(TRAINING_ROWS).select("vector").toArrow().column(0).combine_chunks()
     if isinstance(sample, pa.ChunkedArray):
         sample = sample.chunk(0) if sample.num_chunks else pa.array([], sample.type)
     known = unit_vectors(sample, dims) if len(sample) else np.zeros((0, dims))
     centre = known.mean(axis=0) if len(known) else np.zeros(dims)
+    spread = float(np.square(known - centre).sum(axis=1).mean()) if len(known) else 1.0
+    bits, tables = table_plan(count, dims, cosine, spread)
+    per_rotation = dims // max(bits, 1)
     rotations = np.stack([learn_rotation(known - centre, seed) for seed in range(-(-tables // per_rotation))])
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +130,7 @@ def linked_vectors(rows: DataFrame, cosine: float = 0.95, id_col: str = "vec_id"
 
     coded = kept(classes.select("id", "vector", "copies").mapInArrow(code, "id long, vector array<double>, copies long, keys array<long>"), "codes")
     bucketed = coded.select("id", "vector", "copies", "keys", F.posexplode("keys").alias("table", "key"))
+    bucketed = bucketed.withColumn("keys", F.slice("keys", F.lit(1), F.col("table")))  # only earlier tables are compared
     found = kept(map_groups(in_blocks(bucketed, "key", "id", BLOCK), ["key", "_x", "_y"], _block_links(cosine, dims), "id long, links long, root long"), "found")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = star_components(found.select(F.col("id").alias("u"), F.col("root").alias("v")))

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -127,6 +128,19 @@ def test_spread_lines_follow_exact_site_counts(spark):
     assert {r.text for r in remove_spread_lines(docs, min_sites=6).where("doc_id = 3").collect()} == {"own line 3\nown too 3"}
 
 
+def test_linked_vectors_with_a_large_common_mean(spark):
+    # Pairs at a cosine of 0.951, all of them around one direction that makes up half of each.
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(size=(2, 2000, 63))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    vectors = np.concatenate([a, 0.902 * a + math.sqrt(1 - 0.902**2) * b])
+    vectors = np.hstack([np.ones((4000, 1)), vectors])
+    found = linked_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    assert found.where("n_links > 0").count() >= 0.96 * 4000
+
+
 def test_linked_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 24))

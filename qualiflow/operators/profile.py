@@ -156,15 +156,13 @@ def top_offending_values(df: DataFrame, rules: Sequence[Rule], k: int = 5) -> Da
 
 def duplicate_ingestion_ids(df: DataFrame, ingestion_dt: str, source_file: str, key: str = "policy_number") -> DataFrame:
     """IDs (as add_ingestion_id with one run time and file) held by two or more rows:
-    rows and the number of distinct key values behind each, NULL counting as a value."""
-    ids = df.select(
-        ingestion_id(F.col(key), F.lit(ingestion_dt), F.lit(source_file)).alias("ingestion_id"), F.col(key).alias("k")
-    )
+    rows and the number of distinct key values behind each, NULL counting as a value.
+
+    Rows are counted per key value first, so each value is hashed once."""
+    values = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    ids = values.select(ingestion_id(F.col("k"), F.lit(ingestion_dt), F.lit(source_file)).alias("ingestion_id"), "n")
     return (
         ids.groupBy("ingestion_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            (F.count_distinct("k") + F.max(F.col("k").isNull().cast("int"))).cast("bigint").alias("policy_values"),
-        )
+        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("policy_values"))
         .where(F.col("rows") >= 2)
     )

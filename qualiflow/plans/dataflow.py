@@ -17,6 +17,7 @@ refused before anything is read or written.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
@@ -123,7 +124,8 @@ class RunResult:
 
 
 def uri_mapper(root: str | None) -> Callable[[str], str]:
-    """Map spec URIs into ``root``: ``file:///lake/x/`` becomes ``<root>/lake/x/``.
+    """Map spec URIs into ``root``: ``file:///lake/x/`` becomes ``<root>/lake/x/``, and
+    ``s3://lake/x/`` does too, so that buckets stay apart.
 
     With no root, URIs are used as they are.
     """
@@ -133,12 +135,7 @@ def uri_mapper(root: str | None) -> Callable[[str], str]:
     base = root.rstrip("/")
 
     def mapped(uri: str) -> str:
-        path = uri
-        if path.startswith("file:"):
-            path = path[len("file:"):]
-            while path.startswith("//"):
-                path = path[1:]
-        return base + "/" + path.lstrip("/")
+        return base + "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", uri).lstrip("/")
 
     return mapped
 

@@ -12,7 +12,9 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ..operators.validate import quote
 from ..spec import SpecError, paths_overlap
 from ..sources.readers import TIMESTAMP_NTZ_FORMAT
 
@@ -46,13 +48,19 @@ def write_rows(
     if df is None:
         return
     name = sink_format(fmt)
+    options = {"timestampNTZFormat": TIMESTAMP_NTZ_FORMAT, "ignoreNullFields": "true"}
+    if files is not None and name == "json" and not by:
+        # Rows become text where they are; the few tasks that write the files only write lines.
+        lines = df.select(F.to_json(F.struct(*[F.col(quote(c)) for c in df.columns]), options).alias("value"))
+        lines.repartition(files).write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+        return
     if files is not None:
         df = df.repartition(files)
     writer = df.write.mode(mode).partitionBy(*by)
     if files is not None:
         writer = writer.option("maxRecordsPerFile", 0)
     if name == "json":
-        writer.option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT).option("ignoreNullFields", "true").json(path)
+        writer.options(**options).json(path)
     else:
         writer.parquet(path)
 

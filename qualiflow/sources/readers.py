@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from ..functions.text import file_uri
 from ..operators.enrich import LINEAGE
@@ -61,21 +61,28 @@ def read_json(
     return parse_json_lines(with_lineage(lines) if lineage else lines, schema)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let Spark's JSON checks accept objects that name a key twice, as the grammar does."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_json_object(line: Column) -> Column:
-    """Whether a line is exactly one JSON object, blanks around it aside.
+    """Whether a line is exactly one JSON object by the JSON grammar, blanks around it aside.
 
     Spark's parsers read the first value and ignore what follows. Inside brackets and as a
-    member's value, text after the object makes the whole malformed.
+    member's value, text after the object makes the whole malformed. Repeated keys are fine
+    once :func:`allow_repeated_keys` was called; a key of over 50,000 characters is not, as
+    Spark's parser refuses it.
     """
     alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
     member = F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}"))).isNotNull()
-    return F.coalesce(line.rlike(r"^[ \t]*\{") & alone & member, F.lit(False))
+    return F.coalesce(line.rlike(r"^[ \t\r\n]*\{") & alone & member, F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Rows of a text source's ``value`` column, batch or stream, with the fields of
     ``schema``; other columns are kept behind them. Repeated keys are allowed."""
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(lines.sparkSession)
     fine, line = is_json_object(F.col("value")), F.col("value")
     wanted = schema if CORRUPT in schema.names else StructType([*schema, StructField(CORRUPT, StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT}
@@ -98,22 +105,51 @@ def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return lines.where(F.col("value").rlike(r"[^\x00-\x20]")).select(row.alias("_row"), *others).select("_row.*", *others)
 
 
-def read_csv(spark: SparkSession, path: str, lineage: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, lineage: bool = False, line_breaks: bool = True) -> DataFrame:
     """CSV with a header line in every file; all columns are text.
 
-    Quoted fields lose their quotes and keep inner spaces, a doubled quote inside is one; empty fields, quoted or not, are
-    NULL; missing trailing fields are NULL and extra fields are dropped.
+    Quoted fields lose their quotes and keep inner spaces and line breaks, a doubled quote
+    inside is one; empty fields, quoted or not, are NULL; missing trailing fields are NULL and
+    extra fields are dropped.
+
+    Where quoted fields can hold line breaks, only the start of a file tells which breaks end
+    a row, so each file is read by one task. For files known to hold none, ``line_breaks=False``
+    lets large files be split.
     """
     df = (
         spark.read.option("recursiveFileLookup", "true")
         .option("header", "true")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("multiLine", str(line_breaks).lower())
         .csv(path)
     )
     return with_lineage(df) if lineage else df
 
 
+def _declared(value: Column | None, held: DataType | None, wanted: DataType) -> Column:
+    if value is None or held is None:
+        return F.lit(None).cast(wanted)
+    if not isinstance(wanted, StructType):
+        return value.cast(wanted) if held == wanted else value.try_cast(wanted)
+    if not isinstance(held, StructType):
+        return F.lit(None).cast(wanted)
+    types = {f.name: f.dataType for f in held}
+    parts = [_declared(value[f.name] if f.name in types else None, types.get(f.name), f.dataType).alias(f.name) for f in wanted]
+    return F.when(value.isNotNull(), F.struct(*parts))
+
+
+def as_declared(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """The columns of ``schema``, by name and with its types, also inside objects.
+
+    Text becomes a number where it spells one and NULL elsewhere; columns that ``df`` lacks
+    are NULL. Rules should judge the text before it is turned into other types.
+    """
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    held = {f.name: f.dataType for f in df.schema}
+    return df.select(*[_declared(F.col(quote(f.name)) if f.name in held else None, held.get(f.name), f.dataType).alias(f.name) for f in wanted])
+
+
 def read_parquet(spark: SparkSession, path: str, lineage: bool = False, nested: bool = False) -> DataFrame:
     """A Parquet table with its partition columns. ``nested`` finds files in subfolders of
     any name instead, and then no folder name becomes a column."""

@@ -47,7 +47,7 @@ def stream_source(
     elif fmt == "parquet":
         df = reader.parquet(path)
     else:
-        df = reader.option("header", "true").option("escape", '"').csv(path)
+        df = reader.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
     return with_lineage(df)
 
 

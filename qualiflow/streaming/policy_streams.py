@@ -16,6 +16,7 @@ from ..spec import STANDARD_POLICY_RULES
 from ..workspace import new_folder
 
 HOUR = "1 hour"
+ROW_KEY = "_row_key"
 
 
 def policy_stream(spark: SparkSession, folder: str, name: str = "policy_records") -> DataFrame:
@@ -64,18 +65,13 @@ def streaming_hourly_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_key(stream: DataFrame, columns=POLICY_COLUMNS) -> tuple[DataFrame, list[str]]:
-    """Add normalised copies of floating columns so NaN equals NaN and -0.0 equals 0.0."""
-    keys = []
-    out = stream
-    for c in columns:
-        dtype = dict(stream.dtypes)[c]
-        if dtype in ("double", "float"):
-            k = f"_key_{c}"
-            out = out.withColumn(k, F.when(F.isnan(c), F.lit(float("nan"))).otherwise(F.col(c) + F.lit(0.0)))
-            keys.append(k)
-        else:
-            keys.append(c)
-    return out, keys
+    """Add a SHA-256 of the compared columns, which is all that the state keeps of a row.
+
+    NULL equals NULL, NaN equals NaN and -0.0 equals 0.0.
+    """
+    types = dict(stream.dtypes)
+    values = [(F.col(c) + F.lit(0.0) if types[c] in ("double", "float") else F.col(c)).cast("string").alias(f"c{i}") for i, c in enumerate(columns)]
+    return stream.withColumn(ROW_KEY, F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))), [ROW_KEY]
 
 
 def drop_redelivered(

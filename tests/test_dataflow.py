@@ -8,21 +8,16 @@ from pyspark.sql import functions as F
 
 from qualiflow.operators.enrich import add_lineage, enrich
 from qualiflow.operators.validate import validate
-from qualiflow.plans.dataflow import run_all_dataflows, run_dataflow
+from qualiflow.plans.dataflow import run_all_dataflows, run_dataflow, uri_mapper
 from qualiflow.sinks.writers import refuse_overlaps, write_rows
-from qualiflow.sources.readers import read_json, read_source, text_schema
+from qualiflow.sources.readers import as_declared, read_csv, read_json, read_source, text_schema
 from qualiflow.spec import STANDARD_POLICY_RULES, Dataflow, Flags, SpecError
 
+from .golden import FIRST_SAMPLE, as_lines
+
 RUN = "2024-01-01 00:00:00"
 
-# Five sample policies, made up for the test; a NULL value means the key is absent.
-SAMPLE_LINES = [
-    '{"policy_number": "12345", "driver_age": 45, "plate_number": ""}',
-    '{"policy_number": "67890", "plate_number": "ABC-123"}',
-    '{"policy_number": "54321", "driver_age": 30, "plate_number": "XYZ-789"}',
-    '{"policy_number": "99999", "driver_age": 17, "plate_number": "BAD#PLT"}',
-    '{"policy_number": "88888", "driver_age": 25, "plate_number": " abc-123 "}',
-]
+SAMPLE_LINES = as_lines(FIRST_SAMPLE)
 
 SPEC = {
     "name": "motor-ingestion",
@@ -245,3 +240,31 @@ def test_a_failed_run_leaves_no_report_and_counts_replaced_columns(spark, scratc
     with pytest.raises(Exception, match="stopped for the test"):
         run_dataflow(spark, spec, source=failing)
     assert spark.read.text(scratch + "/report").count() == 0
+
+
+def test_quoted_line_break_stays_in_its_field(spark, scratch):
+    # A plate with a line break inside its quotes, made up for the test.
+    path = _land(scratch, "in/a.csv", ["policy_number,plate_number", '1,"AB-1\n"', "2,CD-2"])
+    assert sorted(map(tuple, read_csv(spark, path).collect())) == [("1", "AB-1\n"), ("2", "CD-2")]
+    assert read_csv(spark, path, line_breaks=False).count() == 3
+
+
+def test_declared_columns_whatever_the_files_hold(spark):
+    df = spark.createDataFrame([("12.5", ("A", "1999")), ("x", None)], "premium string, vehicle struct<make: string, year: string>")
+    out = as_declared(df, "notes string, premium double, vehicle struct<year: bigint, make: string, colour: string>")
+    assert [tuple(r) for r in out.collect()] == [(None, 12.5, (1999, "A", None)), (None, None, None)]
+
+
+def test_sinks_of_any_scheme_are_moved_under_a_root():
+    where = uri_mapper("/scratch/")
+    for uri in ("file:///lake/ok/", "file:/lake/ok/", "/lake/ok/", "s3://lake/ok/", "hdfs://lake/ok/"):
+        assert where(uri) == "/scratch/lake/ok/"
+    assert uri_mapper(None)("s3://lake/ok/") == "s3://lake/ok/"
+
+
+def test_compacted_rows_read_back_as_written(spark, scratch):
+    df = spark.range(100).selectExpr("id", "if(id % 3 = 0, NULL, 'x') AS `a.b`", "timestamp_ntz'2024-01-01 00:00:00.000001' AS t")
+    write_rows(df.repartition(7), scratch + "/one", "json", files=1)
+    assert len([n for n in os.listdir(scratch + "/one") if not n.startswith(("_", "."))]) == 1
+    back = spark.read.schema(df.schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(scratch + "/one")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

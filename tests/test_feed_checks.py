@@ -1,16 +1,40 @@
 """Strict JSON line checks, schema drift, spec lint and rule learning."""
 
-from qualiflow.functions.jsontext import object_keys
+import json
+
+from pyspark.sql import functions as F
+
 from qualiflow.operators.feed_lines import corrupt_lines, schema_drift
 from qualiflow.operators.inference import shape_regex
 from qualiflow.operators.lint import lint_dataflow_specs, rule_passthrough
+from qualiflow.sources.readers import allow_repeated_keys, is_json_object
+
+
+# Lines made up for the test, most of them deliberately corrupted.
+ODD_LINES = [
+    "{}", ' {"a": 1} ', '\t{"a":1}\r', '\r{"a":1}', '{"a":1,"a":2}', '{"a":1E400}', '{"":1}', '{"a":"\\ud800"}', '{"a":-0}',
+    '{"a": 1} trailing', "{a: 1}", "{'a': 1}", '{"a": NaN}', '{"a": -Infinity}', '{"a": 1', "[1]", "   ", '{"a":1}{"b":2}',
+    '{"a":1},{"b":2}', '{"a":1},"b":{"c":1}', '{"a":1}],[{"b":1}', '{"a":01}', '{"a":1.}', '{"a":.5}', '{"a":+1}', '{"a":"\\x"}',
+    '{"a":"tab\there"}', '{"a":"line\nbreak"}', '{"a":1,}', '{"a":[1,]}', '{"a":tru}', '{"a" 1}', "null", '"x"', "1",
+    '\u00a0{"a":1}', '\ufeff{"a":1}', '{"a":/*c*/1}', '{"a":1}//x', '{"a":1}]', '{"a":1}}', '\x0b{"a":1}',
+]
+
+
+def _strict(text):
+    def refuse(name):
+        raise ValueError(name)
+
+    try:
+        return isinstance(json.loads(text, parse_constant=refuse), dict)
+    except ValueError:
+        return False
 
 
-def test_object_keys_is_strict():
-    # The malformed lines below are deliberately corrupted text, made up for the test.
-    assert object_keys('  {"a": 1, "b": {"c": 2}} ') == ["a", "b"]
-    for bad in ['{"a": 1} trailing', "{a: 1}", "{'a': 1}", '{"a": NaN}', '{"a": 1', "[1]", "", "   "]:
-        assert object_keys(bad) is None, bad
+def test_valid_lines_are_those_of_the_json_grammar(spark):
+    allow_repeated_keys(spark)
+    df = spark.createDataFrame([(x,) for x in ODD_LINES], "t string")
+    got = {r["t"]: r["fine"] for r in df.select("t", is_json_object(F.col("t")).alias("fine")).collect()}
+    assert got == {x: _strict(x) for x in ODD_LINES}
 
 
 LINES = "line_id bigint, feed_file string, file_format string, line_no int, line_text string"

@@ -9,18 +9,12 @@ from qualiflow.spec import Dataflow
 from qualiflow.streaming.arrival import ingest_on_arrival, running_quality_report
 from qualiflow.streaming.policy_streams import drop_redelivered, hourly_error_counts
 
+from .golden import SECOND_SAMPLE, as_lines
 from .test_dataflow import SAMPLE_LINES, SPEC
 
 SCHEMA = text_schema("policy_number", "driver_age", "plate_number", corrupt=True)
 
-# A second delivery of policies, made up for the test.
-SECOND_LINES = [
-    '{"policy_number": "11111", "driver_age": 18, "plate_number": "NEW-456"}',
-    '{"policy_number": "22222", "driver_age": 16, "plate_number": "OLD-999"}',
-    '{"policy_number": "33333", "driver_age": 40, "plate_number": ""}',
-    '{"policy_number": "44444", "driver_age": 50, "plate_number": "VALID-12"}',
-    '{"policy_number": "55555", "driver_age": 28}',
-]
+SECOND_LINES = as_lines(SECOND_SAMPLE)
 
 
 def _land(root, rel, lines):

@@ -9,27 +9,20 @@ from qualiflow.operators.report import error_histogram, quality_report, record_c
 from qualiflow.operators.validate import backfill_missing_fields, collect_errors, validate
 from qualiflow.spec import STANDARD_POLICY_RULES, Rule
 
-POLICIES = "policy_number string, driver_age bigint, plate_number string"
+from .golden import FIRST_SAMPLE, SECOND_SAMPLE
 
-# Five sample policies, made up for the test, and their outcome under the standard rules.
-SAMPLE = [
-    ("12345", 45, "", ["plate_number is empty", "plate_number not match ^[A-Z0-9-]+$"]),
-    ("67890", None, "ABC-123", ["driver_age is missing"]),
-    ("54321", 30, "XYZ-789", []),
-    ("99999", 17, "BAD#PLT", ["driver_age not in [18,100]", "plate_number not match ^[A-Z0-9-]+$"]),
-    ("88888", 25, " abc-123 ", ["plate_number not match ^[A-Z0-9-]+$"]),
-]
+POLICIES = "policy_number string, driver_age bigint, plate_number string"
 
 
 def _sample(spark):
-    return spark.createDataFrame([r[:3] for r in SAMPLE], POLICIES)
+    return spark.createDataFrame([r[:3] for r in FIRST_SAMPLE], POLICIES)
 
 
 def test_sample_split_and_report(spark):
     v = validate(_sample(spark), STANDARD_POLICY_RULES)
     assert [r["policy_number"] for r in v.ok.collect()] == ["54321"]
     ko = {r["policy_number"]: r["validation_errors"] for r in v.ko.collect()}
-    assert ko == {r[0]: r[3] for r in SAMPLE if r[3]}
+    assert ko == {r[0]: r[3] for r in FIRST_SAMPLE if r[3]}
     rep = quality_report(_sample(spark), STANDARD_POLICY_RULES, "2024-01-01 00:00:00").first()
     assert (rep["records_loaded"], rep["valid"], rep["invalid"]) == (5, 1, 4)
     assert rep["error_types"] == {
@@ -41,8 +34,7 @@ def test_sample_split_and_report(spark):
 
 
 def test_second_sample_report(spark):
-    rows = [("11111", 18, "NEW-456"), ("22222", 16, "OLD-999"), ("33333", 40, ""), ("44444", 50, "VALID-12"), ("55555", 28, None)]
-    df = spark.createDataFrame(rows, POLICIES)
+    df = spark.createDataFrame([r[:3] for r in SECOND_SAMPLE], POLICIES)
     r = record_counts(df, STANDARD_POLICY_RULES).first()
     assert (r["records_loaded"], r["valid"], r["invalid"]) == (5, 2, 3)
     hist = {x["error"]: x["count"] for x in error_histogram(df, STANDARD_POLICY_RULES).collect()}

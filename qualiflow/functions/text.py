@@ -26,6 +26,17 @@ def plate_shape(c: Column) -> Column:
     return F.translate(c.cast("string"), _SHAPE_FROM, _SHAPE_TO)
 
 
+def calendar_date(c: Column) -> Column:
+    """The date that a text names as yyyy-MM-dd or dd/MM/yyyy in ASCII digits, from year 1 on.
+
+    Anything else, impossible dates and blanks around the text included, gives NULL.
+    """
+    iso = F.when(c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c)
+    parts = F.concat_ws("-", F.substr(c, F.lit(7), F.lit(4)), F.substr(c, F.lit(4), F.lit(2)), F.substr(c, F.lit(1), F.lit(2)))
+    text = F.coalesce(iso, F.when(c.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), parts))
+    return F.when(~text.startswith("0000"), text).try_cast("date")
+
+
 def file_uri(c: Column) -> Column:
     """Spell a local file URI with three slashes: ``file:/x`` becomes ``file:///x``."""
     return F.regexp_replace(c, r"^file:/+", "file:///")

@@ -90,12 +90,22 @@ def reingest_rejected(spark: SparkSession, folder: str) -> DataFrame:
     return second.rows
 
 
+def accepted_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the policy_store spec accepts, with standardised plates."""
+    spec = _spec(spark, folder, "policy_store")
+    return prepare(policy_records(spark, folder), spec.rules, spec.flags, FIXED_RUN_TIME).ok.select(*POLICY_COLUMNS)
+
+
 def upsert_valid_policies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge accepted policy rows (plates standardised) into a current-policy table keyed by
     policy number. The feed is one batch, so the table is rewritten once."""
-    spec = _spec(spark, folder, "policy_store")
+    return merge_policies(spark, accepted_policies(spark, folder), target)
+
+
+def merge_policies(spark: SparkSession, accepted: DataFrame, target: str | None = None) -> DataFrame:
+    """The current-policy table after a batch of accepted rows was merged into it."""
     store = KeyedTable(spark, target or new_folder(spark, "current_policies"), "policy_number", LATEST_VERSION_ORDER)
-    return store.merge(prepare(policy_records(spark, folder), spec.rules, spec.flags, FIXED_RUN_TIME).ok.select(*POLICY_COLUMNS))
+    return store.merge(accepted)
 
 
 def policy_change_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import new_folder
@@ -13,11 +13,14 @@ from .line_spread import remove_spread_lines
 from .minhash import near_duplicates
 from .mixing import mix_sources
 from .packing import pack
+from .private_spans import KINDS, find_private
 from .quality import judge_quality
 from .repeated_strings import remove_repeated_strings
 from .sentence_spans import remove_repeated_runs
 from .sequence_files import read_documents, write_sequences
+from .token_alignment import align_tokenizers
 from .warc import read_archives, write_archives
+from .whitening import whitened_embeddings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,6 +83,33 @@ def token_sequence_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, files, shards)
 
 
+def _written(spans: Column) -> Column:
+    """Spans as kind:start:end, by start and then in the order of the kinds."""
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    placed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), F.concat_ws(":", s["kind"], s["start"], s["end"]).alias("text")))
+    return F.array_join(F.transform(F.array_sort(placed), lambda s: s["text"]), ",")
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents: finds of the patterns, and all spans with the learned ones."""
+    found = find_private(table(spark, folder, "documents"))
+    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    spans = F.concat("found", "added")
+    return found.select("doc_id", *counts, F.sha2(_written(F.col("found")), 256).alias("base_sha256"), _written(spans).alias("spans"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in all documents, with a hash of the groups."""
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokenizers(table(spark, folder, "documents"), *files, shown={"groups_sha256": digest})
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their sixteen main axes, in standard deviations."""
+    return whitened_embeddings(table(spark, folder, "embeddings"), components=16)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the quality rules keep, and the counts behind it."""
     return judge_quality(table(spark, folder, "documents"))

@@ -93,7 +93,8 @@ def _written(spans: Column) -> Column:
 def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents: finds of the patterns, and all spans with the learned ones."""
     found = find_private(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size("found") - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
     spans = F.concat("found", "added")
     return found.select("doc_id", *counts, F.sha2(_written(F.col("found")), 256).alias("base_sha256"), _written(spans).alias("spans"))
 

@@ -29,7 +29,8 @@ def spread_lines(docs: DataFrame, min_sites: int, id_col: str, text_col: str, si
     rows = docs.select(known_id(id_col).alias("_id"), F.col(site_col).alias("_site"), F.explode(F.array_distinct(lines)).alias("_line")).where("_line IS NOT NULL")
     # A line in fewer documents than that cannot be on as many sites.
     often = rows.groupBy("_line").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")).where(F.col("_n") >= min_sites)
-    found = kept(rows.join(often.drop("_n"), "_line"), "frequent-lines")
+    # Joined as a table of its own, adaptive execution can split a line that many documents share.
+    found = kept(rows.join(kept(often.drop("_n"), "lines-to-look-at"), "_line"), "frequent-lines")
     sketches = found.groupBy("_line").agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.coalesce("_site", F.lit("")), SKETCH_BITS)).alias("_sites"))
     low, high = min_sites * (1 - SKETCH_ERROR), min_sites * (1 + SKETCH_ERROR)
     near = sketches.where(F.col("_sites").between(low, high)).select("_line")

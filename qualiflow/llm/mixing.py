@@ -80,34 +80,49 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = docs.select(docs[id_col].alias("doc_id"), docs[source_col].cast("string").alias("source"), word_count(docs[text_col].cast("string")).alias("size"))
     rows = kept(rows.withColumn("_order", F.xxhash64("doc_id", "size")), "sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes)
+    planned = _planned(running_totals(rows, ["source", "_order", "doc_id", "size"], "size", "_before"))
+    when = F.when(F.col("taken") > 0, _when(F.lit(0)))
+    return planned.select("doc_id", "source", "size", "source_size", "target", "taken", when.alias("position")).orderBy("position", "doc_id")
+
+
+def _planned(laid: DataFrame) -> DataFrame:
+    """What the mix takes of rows laid out by source, with ``_before``, the words before each.
+
+    Adds source_size, target, taken, _start (the words before the row in its source) and the
+    source's first_weight and last_weight.
+    """
+    sizes = kept(laid.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     # One sum over all rows in source order gives each source's own, less what earlier sources hold.
     starts = sizes.withColumn("_from", F.coalesce(F.sum("source_size").over(Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    sources = targets.join(starts.select(F.col("source").alias("_source"), "_from"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumnRenamed("source", "_source")
-    laid = running_totals(rows, ["source", "_order", "doc_id", "size"], "size", "_before")
-    joined = laid.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-    target = F.round("target").cast("long")
+    sources = source_targets(sizes).join(starts.select(F.col("source").alias("_source"), "_from"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumnRenamed("source", "_source")
+    joined = laid.join(sources, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_start", F.col("_before") - F.col("_from"))
     rounds, part = F.expr("cast(round(target) as bigint) div greatest(source_size, 1)"), F.expr("cast(round(target) as bigint) % greatest(source_size, 1)")
-    start = F.col("_before") - F.col("_from")
-    extra = F.greatest(F.lit(0), F.least(F.col("size"), part - start))
-    taken = joined.withColumn("taken", rounds * F.col("size") + extra)
-    when = position(start / F.greatest(target, F.lit(1)), F.col("first_weight"), F.col("last_weight"))
-    return taken.select("doc_id", "source", "size", "source_size", "target", "taken", F.when(F.col("taken") > 0, when).alias("position")).orderBy("position", "doc_id")
+    extra = F.greatest(F.lit(0), F.least(F.col("size"), part - F.col("_start")))
+    return joined.withColumn("taken", rounds * F.col("size") + extra)
+
+
+def _when(copy: Column) -> Column:
+    """The position in the run at which the mix takes a document for the ``copy``-th time."""
+    done = copy * F.col("source_size") + F.col("_start")
+    return position(done / F.greatest(F.round("target").cast("long"), F.lit(1)), F.col("first_weight"), F.col("last_weight"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The documents as the mix takes them, with their own columns, sorted by position.
 
-    A document taken more than once gives a row for each time, spread over the run. The one
-    row per source that the mix takes in part keeps its first words.
+    A document taken more than once gives a row for each time, where its source's schedule
+    puts it. The one row per source that the mix takes in part keeps its first words. Null
+    and blank texts are not taken, repeated rows are each taken as planned, a null source is
+    a source of its own, and columns of any name are carried.
     """
-    names = [id_col, text_col, source_col]
-    plan = mix_sources(docs, *names).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "taken", "position", "target", "source_size").where("taken > 0").distinct()
-    same = docs[id_col].eqNullSafe(F.col("_id")) & docs[source_col].eqNullSafe(F.col("_source")) & (word_count(docs[text_col]) == F.col("_size"))
-    copies = docs.join(plan, same).withColumn("_copy", F.explode(F.expr("sequence(0, cast((taken - 1) div greatest(_size, 1) as int))")))
-    words = F.least(F.col("_size"), F.col("taken") - F.col("_copy") * F.col("_size"))
-    pieces = F.regexp_extract_all(F.col(text_col), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = F.when(words < F.col("_size"), F.array_join(F.slice(pieces, 1, words.cast("int")), "")).otherwise(F.col(text_col))
-    when = F.col("position") + F.col("_copy") * F.col("source_size") / F.col("target")
-    return copies.withColumn(text_col, text).orderBy(when, "_id").select(*docs.columns)
+    row = F.struct(*docs.columns).alias("_row")
+    rows = docs.select(row, docs[source_col].cast("string").alias("source"), F.xxhash64(docs[id_col], docs[text_col]).alias("_order"))
+    words = word_count(F.col("_row")[text_col].cast("string"))
+    planned = _planned(running_totals(rows, ["source", "_order"], "size", "_before", then={"size": words})).where("taken > 0")
+    copies = planned.withColumn("_copy", F.explode(F.expr("sequence(0L, (taken - 1) div size)")))
+    left = F.least(F.col("size"), F.col("taken") - F.col("_copy") * F.col("size"))
+    text = F.col("_row")[text_col]
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    text = F.when(left < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")).otherwise(text)
+    placed = copies.select(F.col("_row").withField(text_col, text).alias("_row"), _when(F.col("_copy")).alias("_position"), "_order")
+    return placed.orderBy("_position", "_order").select("_row.*")

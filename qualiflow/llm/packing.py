@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from .staging import kept
 from .textarrays import LOWER, binary_array, byte_arrays, gather, slices, span_hashes, words
@@ -63,8 +64,8 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """doc_id, curve_key and the token ids (two bytes each where the vocabulary allows)."""
+def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str, window: Column) -> DataFrame:
+    """doc_id, window, curve_key and the token ids (two bytes each where the vocabulary allows)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer)
@@ -76,12 +77,12 @@ def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str,
                 ids, at = tokens.encode(data, bounds)
                 ids = np.insert(ids, at[1:], end_id).astype(tokens.id_type)
                 yield pa.record_batch(
-                    [part.column("doc_id"), pa.array(key), binary_array(ids, at + np.arange(len(at)))],
-                    names=["doc_id", "curve_key", "ids"],
+                    [part.column("doc_id"), part.column("window"), pa.array(key), binary_array(ids, at + np.arange(len(at)))],
+                    names=["doc_id", "window", "curve_key", "ids"],
                 )
 
-    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, curve_key long, ids binary")
+    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), window.cast("long").alias("window"), docs[text_col].cast("string").alias("text"))
+    return rows.mapInArrow(encode, "doc_id long, window long, curve_key long, ids binary")
 
 
 def _cut(docs: pa.Table, bounds: np.ndarray, ids: np.ndarray, cuts: np.ndarray, first_id: int) -> pa.RecordBatch:
@@ -107,7 +108,7 @@ def _powers_of_two(n: int) -> list[int]:
     return [1 << b for b in range(n.bit_length() - 1, -1, -1) if n >> b & 1]
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", window: Column | None = None) -> DataFrame:
     """Every document's ids, with ``end_id`` after them, laid out in sequences.
 
     Returns a row per piece: doc_id, start (ids of the document before the piece), length,
@@ -116,10 +117,13 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, i
     end of a curve range fills sequences whose lengths are powers of two, so that nothing
     is padded. Sequence ids are unique and ascend along the curve, with gaps.
 
+    With ``window``, documents are ordered by this number first and along the curve within
+    each window, so that an order given to them is kept from window to window.
+
     Null texts count as empty, and an empty document is its end id alone. Repeated rows are
     packed each, null ids stay null, and other columns are not carried.
     """
-    encoded = kept(encoded_documents(docs, tokenizer, end_id, id_col, text_col), "encoded")
+    encoded = kept(encoded_documents(docs, tokenizer, end_id, id_col, text_col, F.lit(0) if window is None else window), "encoded")
 
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = encoder(tokenizer).id_type
@@ -149,7 +153,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, i
             cuts = np.concatenate([[0], np.cumsum(_powers_of_two(len(rest_ids)))])
             yield _cut(rest, rest_bounds, rest_ids, cuts, sequence)
 
-    along = encoded.repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id", "ids")
-    return along.drop("curve_key").mapInArrow(
+    along = encoded.repartitionByRange("window", "curve_key", "doc_id").sortWithinPartitions("window", "curve_key", "doc_id", "ids")
+    return along.drop("window", "curve_key").mapInArrow(
         lay, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )

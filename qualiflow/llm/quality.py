@@ -78,7 +78,8 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     concentration step: keep the nearest documents, and estimate from those.
     """
     p = len(FEATURES)
-    middle = rows.groupBy("_group").agg(F.array(*[F.percentile_approx(x, 0.5, 1000) for x in FEATURES]).alias("mean"))
+    # What is joined with the rows is a small table each time, so a large group can be split.
+    middle = kept(rows.groupBy("_group").agg(F.array(*[F.percentile_approx(x, 0.5, 1000) for x in FEATURES]).alias("mean")), "medians")
     off = rows.join(middle, "_group").groupBy("_group", "mean").agg(*[F.percentile_approx(F.abs(F.col(x) - F.col("mean")[i]), 0.5, 1000).alias(f"_d{i}") for i, x in enumerate(FEATURES)])
     spread = [1 / (F.pow(F.col(f"_d{i}") * 1.4826, 2) + LEAST_SPREAD[i] ** 2) for i in range(p)]
     estimates = off.select("_group", "mean", F.array(*[spread[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p)]).alias("precision"))
@@ -86,7 +87,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     second = F.array(*[F.sum(F.col(x) * F.col(y)) for x in FEATURES for y in FEATURES]).alias("second")
     for _ in range(STEPS):
         near = rows.join(kept(estimates, "estimates"), "_group").withColumn("_d", _distance())
-        edge = near.groupBy("_group").agg(F.percentile_approx("_d", CORE, 1000).alias("_edge"))
+        edge = kept(near.groupBy("_group").agg(F.percentile_approx("_d", CORE, 1000).alias("_edge")), "edges")
         core = near.join(edge, "_group").where(F.col("_d") <= F.col("_edge"))
         sums = core.groupBy("_group").agg(F.count(F.lit(1)).alias("n"), first, second)
         estimates = sums.mapInPandas(_invert, "_group string, mean array<double>, precision array<double>")

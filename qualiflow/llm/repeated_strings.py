@@ -115,7 +115,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "d
                 )
 
     found = kept(texts.select("row", "text").mapInArrow(find_cells, "row long, first int, last int, core long, whole long"), "cells")
-    repeated = found.groupBy("core").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("core")
+    # Joined as a table of its own, adaptive execution can split a string that stands in many places.
+    repeated = kept(found.groupBy("core").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("core"), "repeated-cores")
     alike = kept(found.join(repeated, "core"), "repeated-cells", instead_of=found)
     # Cells that cover the same string are one; only what stands alone in its group is undecided.
     strings = alike.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))

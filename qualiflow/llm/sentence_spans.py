@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 from .staging import kept, known_id
 from .textarrays import LOWER, byte_arrays, gather, list_array, slices, span_hashes, window_hashes, words
+from .textarrays import runs as maximal_runs
 
 RUN = 3
+#: Repeated sentences in a row with fewer words are no passage; greetings and headings
+#: repeat by chance.
+LEAST_WORDS = 12
 #: A sentence of more words is cut, into parts of at most as many.
 LONG_SENTENCE = 8
 #: Words that are matched from the start of a part. Any shared passage of this and
@@ -95,6 +99,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, to = (np.minimum(first[row] + x, first[row + 1]) for x in (at, at + size))
             change = np.bincount(at, minlength=len(begin) + 1) - np.bincount(to, minlength=len(begin) + 1)
             gone = np.cumsum(change)[:-1] > 0
+            start, end = maximal_runs(gone, first)
+            word = np.append(opening, len(starts))
+            short = word[end] - word[start] < LEAST_WORDS
+            for a, b in zip(start[short], end[short], strict=True):
+                gone[a:b] = False
             # A sentence reaches to the next one; blanks before the first belong to none.
             edges = np.union1d(begin, bounds)
             stays = np.ones(len(edges) - 1, bool)
@@ -116,7 +125,7 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Returns a row per input row: doc_id, n_sentences, n_removed, removed (the places of the
     sentences that went, from 0) and text (what is left). Each part of a long sentence counts
     as one. First is what has the smallest doc_id, and within a document what comes first.
-    Runs also repeat within a document. Passages of 32 or more shared words are always found.
+    Runs also repeat within a document; what repeats must come to 12 words in a row. Passages of 32 or more shared words are always found.
 
     A null text counts as empty; texts of fewer than three sentences and 24 words lose nothing. Rows
     that share an id lose what any of them would. Rows without an id come after all
@@ -124,9 +133,10 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), known_id(id_col).alias("id"), docs[text_col].cast("string").alias("text"))
     runs = kept(texts.select("id", "text").mapInArrow(_runs, "run long, id long, at int, size int"), "runs")
-    repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("run")
+    # Joined as tables of their own, adaptive execution can split a run that many documents share.
+    repeated = kept(runs.groupBy("run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("run"), "run-names")
     runs = kept(runs.join(repeated, "run"), "repeated-runs", instead_of=runs)
-    first = runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("_first"))
+    first = kept(runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("_first")), "first-runs")
     later = runs.join(first, "run").where(F.struct("id", "at") != F.col("_first"))
     places = later.groupBy("id").agg(F.collect_set(F.struct("at", "size")).alias("places"))
     return texts.join(places, "id", "left").select("doc_id", "text", "places").mapInArrow(

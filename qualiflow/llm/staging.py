@@ -43,15 +43,16 @@ def shown_id(name: str) -> Column:
     return F.nullif(F.col(name), F.lit(LARGEST_ID))
 
 
-def running_totals(df: DataFrame, order: list[str], value: str, before: str) -> DataFrame:
+def running_totals(df: DataFrame, order: list[str], value: str, before: str, then: dict[str, Column] | None = None) -> DataFrame:
     """Add ``before``: the sum of ``value`` over all rows that come earlier in ``order``.
 
     Rows are range-sorted and summed within their range; only one total per range is
     shared between tasks. Every plan step is a DataFrame operation. Rows that are equal in
-    ``order`` take their places in any order.
+    ``order`` take their places in any order. ``then`` adds columns after the sort, so that
+    costly ones, ``value`` too, are computed once.
     """
     part = "_range"
-    ranged = kept(df.repartitionByRange(*order).withColumn(part, F.spark_partition_id()), "ranges")
+    ranged = kept(df.repartitionByRange(*order).withColumns({part: F.spark_partition_id()} | (then or {})), "ranges")
     totals = ranged.groupBy(part).agg(F.sum(value).alias("_total"))
     earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(part, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
@@ -61,3 +62,18 @@ def running_totals(df: DataFrame, order: list[str], value: str, before: str) ->
         .withColumn(before, F.col("_start") + F.coalesce(F.sum(value).over(within), F.lit(0)))
         .drop(part, "_start")
     )
+
+
+def row_places(table: DataFrame, place: str) -> DataFrame:
+    """Add the place of each row (from 0) in a Parquet table that was written in order.
+
+    Files carry the number of the task that wrote them, and a sorted table's tasks hold
+    consecutive ranges; only one count per file is shared between tasks.
+    """
+    name = F.col("_metadata.file_name")
+    file = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int").alias("task"), name.alias("name"))
+    rows = table.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    counts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(starts), "_file").withColumn(place, F.col("_before") + F.col("_row")).drop("_file", "_row", "_before")

@@ -83,7 +83,7 @@ DOCUMENTS = "block bigint, id {}, n_a bigint, n_b bigint, n_groups bigint, n_lin
 
 def _align(byte_file: str, piece_file: str, block_bytes: int, step: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = encoder(byte_file), piece_encoder(piece_file)
+        one, two = encoder(byte_file, plain_text=True), piece_encoder(piece_file)
         many = len(two.widths)
         signed = [f"{n}{sign}" for n in range(max(len(one.widths), many)) for sign in SIGNS]
         block = TaskContext.get().partitionId() << 32

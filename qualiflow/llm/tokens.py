@@ -18,14 +18,18 @@ REMEMBERED = 1_000_000
 
 
 class PieceEncoder:
-    """Token ids of many texts at once; special tokens' strings in a text are ordinary text."""
+    """Token ids of many texts at once.
 
-    def __init__(self, path: str):
+    A special token's string in a text is that token, as the library has it; with
+    ``plain_text`` it is ordinary text.
+    """
+
+    def __init__(self, path: str, plain_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_text
         pieces = self.tokenizer.get_vocab()  # each byte is written as one character
         self.widths = np.zeros(max(pieces.values()) + 1, np.int64)
         self.widths[list(pieces.values())] = [len(x) for x in pieces]
@@ -97,11 +101,11 @@ class PieceEncoder:
         return ids, np.searchsorted(np.cumsum(self.widths[ids]), at[1:], side="left") + 1
 
 
-_encoders: dict[str, PieceEncoder] = {}
+_encoders: dict[tuple[str, bool], PieceEncoder] = {}
 
 
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, plain_text: bool = False) -> PieceEncoder:
     """The worker's encoder for a tokenizer file; loaded once."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
+    if (path, plain_text) not in _encoders:
+        _encoders[path, plain_text] = PieceEncoder(path, plain_text)
+    return _encoders[path, plain_text]

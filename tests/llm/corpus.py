@@ -21,7 +21,7 @@ def rows() -> list[tuple]:
     last column's name clashes with what some operators compute."""
     texts = [prose(i, 60 + 7 * i) for i in range(40)]
     texts += [texts[3], texts[3], texts[4] + "more.", texts[5].replace("Ta", "ta", 1), texts[6] + texts[7]]
-    texts += [None, "", "  \n\t ", "one", "two words", "é ü – “x” y  z\n\n", prose(99, 20_000), "a " * 3000, "####### " * 40]
+    texts += [None, "", "  \n\t ", "one", "two words", "é ü – “x” y  z\n\n", prose(99, 20_000), "a <|endoftext|> b<|endoftext|>", "a " * 3000, "####### " * 40]
     out = [(i, t, "en" if i % 3 else None, f"src{i % 4}" if i % 7 else None, "x") for i, t in enumerate(texts)]
     return out + [out[8], out[8], (None, prose(77, 80), "en", "src1", None), (None, None, None, None, None)]
 

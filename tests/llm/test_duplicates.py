@@ -128,6 +128,39 @@ def test_spread_lines_follow_exact_site_counts(spark):
     assert {r.text for r in remove_spread_lines(docs, min_sites=6).where("doc_id = 3").collect()} == {"own line 3\nown too 3"}
 
 
+def test_spread_lines_equal_a_plain_count(spark):
+    # Made-up lines on one to twelve sites, some in repeated rows and one in a very long text.
+    rng = np.random.default_rng(9)
+    data = []
+    for i in range(300):
+        lines = [f"line {rng.integers(0, 40) ** 2 // 40}" + " " * int(rng.integers(0, 3)) for _ in range(5)]
+        data.append((i // 2 if i < 20 else i, "\n".join(lines), None if i % 29 == 0 else f"site{rng.integers(0, 12) if i % 3 else 0}"))
+    data.append((500, "\n".join(["line 1", *[f"own {k}" for k in range(20_000)]]), "site1"))
+    sites, first = defaultdict(set), {}
+    for i, text, site in data:
+        for line in text.split("\n"):
+            sites[line.strip()].add(site or "")
+            first[line.strip()] = min(i, first.get(line.strip(), i))
+    gone = {line for line, on in sites.items() if len(on) >= 11}
+    lost = {i: {x for x in gone for j, t, _ in data if j == i and i > first[x] and x in map(str.strip, t.split("\n"))} for i, *_ in data}
+    want = [(i, "\n".join(x for x in t.split("\n") if x.strip() not in lost[i])) for i, t, _ in data]
+    schema = "doc_id long, text string, source string"
+    found = remove_spread_lines(spark.createDataFrame(data, schema), min_sites=11)
+    assert same([(r.doc_id, r.text) for r in found.collect()], want) and 3 < len(gone) < len([x for x in sites if x.startswith("line")])
+    assert remove_spread_lines(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_empty_tables(spark):
+    none = spark.createDataFrame([], SCHEMA)
+    assert remove_repeated_runs(none).count() == 0 and remove_repeated_strings(none).count() == 0
+
+
+def test_short_sentences_are_no_passage(spark):
+    data = [(i, f"{prose(i, 30)} Yes. No. Thank you all. {prose(50 + i, 30)}") for i in range(5)]
+    found = remove_repeated_runs(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == dict(data)
+
+
 def test_linked_vectors_with_a_large_common_mean(spark):
     # Pairs at a cosine of 0.951, all of them around one direction that makes up half of each.
     rng = np.random.default_rng(5)

@@ -88,10 +88,41 @@ def test_mix_meets_the_targets(spark, small):
 
 
 def test_mixed_documents_hold_the_words_taken(spark):
-    docs = spark.createDataFrame([r for r in rows() if r[0] != 8], SCHEMA)
+    docs = spark.createDataFrame(rows(), SCHEMA)
     out = mixed_documents(docs)
     assert out.columns == docs.columns
     assert out.agg(F.sum(word_count(out["text"]))).first()[0] == mix_sources(docs).agg(F.sum("taken")).first()[0]
+    # Repeated rows are taken as often as planned, not once for each other.
+    assert out.where("doc_id = 8").count() <= 3 * 3
+    clashing = docs.selectExpr("doc_id", "text", "source", "1 AS position", "2 AS target", "3 AS taken", "4 AS size")
+    assert mixed_documents(clashing).columns == clashing.columns and mixed_documents(docs.limit(0)).count() == 0
+
+
+def _demand(share, first, last):
+    """By bisection, when a weight that moves from first to last has met a share of its sum."""
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        t = (low + high) / 2
+        low, high = (t, high) if (first * t + (last - first) * t * t / 2) / ((first + last) / 2) < share else (low, t)
+    return low
+
+
+def test_documents_stand_where_their_schedule_puts_them(spark):
+    # Three made-up sources of equal documents; the smallest is taken several times.
+    data = [(i, f"w{i} " * 10, "a" if i < 10 else "b" if i < 60 else "c") for i in range(400)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string")
+    plan = {r.doc_id: r for r in mix_sources(docs).collect()}
+    schedules = {"a": (1.5, 0.5), "b": (1.0, 1.0), "c": (0.5, 1.5)}
+    for source, (first, last) in schedules.items():
+        own = sorted((r for r in plan.values() if r.source == source and r.taken), key=lambda r: r.position)
+        for k, r in enumerate(own):
+            assert abs(r.position - _demand(k * 10 / round(r.target), first, last)) < 1e-9
+    order = [r.doc_id for r in mixed_documents(docs).collect()]
+    share = [i / len(order) for i, d in enumerate(order) if d < 10]
+    rounds = [_demand(k / 30, 1.5, 0.5) for k in range(30)]
+    assert len(share) == 30 and len(set(order[int(x * len(order))] for x in share[:10])) == 10
+    # Positions count words of all sources, so places in the run follow them only nearly.
+    assert max(abs(x - y) for x, y in zip(share, rounds)) < 0.15
 
 
 def pages():

@@ -17,7 +17,14 @@ from qualiflow.llm.mixing import mixed_documents
 from qualiflow.llm.packing import pack
 from qualiflow.llm.quality import judge_quality
 from qualiflow.llm.queries import table, tokenizer_file
-from qualiflow.llm.staging import kept
+from qualiflow.llm.staging import kept, row_places
+
+#: Documents that are packed along the curve together; the training order holds from one
+#: such window to the next.
+WINDOW = 10_000
+#: Windows at least, so that repeats of a document, which the mix spreads over the run, never
+#: share one.
+LEAST_WINDOWS = 16
 
 
 def _named(docs: DataFrame) -> DataFrame:
@@ -51,8 +58,11 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of token sequences of length 1024."""
-    return pack(docs, tokenizer_file(), length=1024, end_id=0)
+    """Pieces of token sequences of length 1024, in the order that the mix gave the documents."""
+    placed = row_places(docs, "_place")
+    count = docs.count()
+    window = F.floor(F.col("_place") * max(LEAST_WINDOWS, count // WINDOW) / max(count, 1))
+    return pack(placed, tokenizer_file(), length=1024, end_id=0, window=window)
 
 
 STAGES = [

@@ -80,3 +80,29 @@ SELECT c.broker, c.plate_shape, c.age_band, CAST(c.n AS BIGINT) AS rows, CAST(c.
 FROM c, t WHERE c.n * 1000 >= t.n AND c.k > 0 AND c.rate >= 2 * t.rate
   AND NOT (c.broker IS NULL AND c.plate_shape IS NULL AND c.age_band IS NULL)
 """
+
+# Deliveries after which a broker was silent for over twice its usual interval.
+OVERDUE_BROKER_ALERTS_SQL = f"""
+WITH d AS (SELECT DISTINCT {BROKER_SQL} AS broker, landed_at FROM policy_records),
+n AS (
+  SELECT broker, landed_at, row_number() OVER w AS deliveries, min(landed_at) OVER w AS first_at, lead(landed_at) OVER w AS next_at
+  FROM d WHERE broker <> '' WINDOW w AS (PARTITION BY broker ORDER BY landed_at)),
+due AS (
+  SELECT *, make_timestamp(epoch_us(landed_at) + 2 * (epoch_us(landed_at) - epoch_us(first_at)) // (deliveries - 1)) AS due_at
+  FROM n WHERE deliveries > 1)
+SELECT broker, landed_at AS last_landed_at, CAST(deliveries AS BIGINT) AS deliveries, due_at
+FROM due WHERE coalesce(next_at, (SELECT max(landed_at) FROM policy_records)) > due_at
+"""
+
+# Arrivals of a policy that the other source did not match within 48 hours.
+ANNOUNCED_NOT_STORED_SQL = """
+WITH a AS (
+  SELECT 'motor_feed' AS source, trim(CASE WHEN json_valid(line_text) THEN CASE WHEN json_type(line_text) = 'OBJECT'
+           THEN json_extract_string(line_text, '$.policy_number') END END, ' ') AS policy_number, landed_at
+  FROM feed_lines WHERE starts_with(feed_file, 'file:///landing/motor/') AND length(line_text) > 0
+  UNION SELECT 'policy_store', trim(policy_number, ' '), landed_at FROM policy_records)
+SELECT source, policy_number, landed_at FROM a
+WHERE policy_number IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM a b WHERE b.source <> a.source AND b.policy_number = a.policy_number
+    AND b.landed_at BETWEEN a.landed_at - INTERVAL 48 HOUR AND a.landed_at + INTERVAL 48 HOUR)
+"""

@@ -270,10 +270,17 @@ def _as_spans(found: list[tuple[int, int, int]]) -> list[dict]:
 
 
 def learn_from(docs: DataFrame, text_col: str = "text", documents: int = TRAINING_DOCUMENTS) -> Field:
-    """A field learned from the finds of the patterns in a bounded sample of short documents."""
+    """A field learned from the finds of the patterns in a bounded sample of short documents.
+
+    The sample are the different texts with the smallest hashes. Only hashes are compared to
+    find them, so no more texts than ``documents`` leave their tasks.
+    """
     sample = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_LENGTH))
+    hashed = sample.withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(documents).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"])
     words = Words()
-    for r in sample.orderBy(F.xxhash64("text"), "text").limit(documents).collect():  # at most 80 MB
+    for r in chosen.orderBy("hash").collect():  # at most 80 MB
         known = pattern_spans(r.text)
         add_words(words, r.text, known)
         if any(k == 3 for _, k, _ in known):

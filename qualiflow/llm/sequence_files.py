@@ -1,7 +1,7 @@
 """Token sequences of equal length in Arrow files, read in place.
 
 A shard is a pair of Arrow IPC files. ``tokens-N.arrow`` has fixed-size lists: ``ids`` and
-``mask`` (0 where the shard's last sequence is padded), so sequence ``i`` of a record
+``mask`` (a bit each, false where the shard's last sequence is padded), so sequence ``i`` of a record
 batch lies at a known place of a memory-mapped file and is used without a copy.
 ``documents-N.arrow`` says where in the shard's stream of ids each document begins.
 """
@@ -32,7 +32,7 @@ def _sequences(ids: np.ndarray, length: int) -> pa.RecordBatch:
     rows = -(-len(ids) // length)
     padded = np.zeros(rows * length, ids.dtype)
     padded[: len(ids)] = ids
-    mask = (np.arange(rows * length) < len(ids)).astype(np.uint8)  # whole bytes, so numpy reads them in place
+    mask = np.arange(rows * length) < len(ids)
     return pa.record_batch(
         [pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (padded, mask)], names=["ids", "mask"]
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .staging import kept
+
 
 def in_blocks(rows: DataFrame, key: str, row_id: str, most: int, weight: Column | None = None) -> DataFrame:
     """Deal each group of ``key`` out so that any two of its rows meet in one task.
@@ -21,7 +24,19 @@ def in_blocks(rows: DataFrame, key: str, row_id: str, most: int, weight: Column
     weight = F.lit(1) if weight is None else weight
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_weight")).where("_n > 1")
     sizes = sizes.select(key, F.ceil(F.col("_weight") / most).cast("int").alias("_blocks"))
-    dealt = rows.join(sizes, key).withColumn("_block", F.pmod(F.xxhash64(row_id), F.col("_blocks")).cast("int"))
+    return _dealt(rows.join(sizes, key), row_id)
+
+
+def large_in_blocks(rows: DataFrame, keys: list[str], row_id: str, most: int) -> DataFrame:
+    """As :func:`in_blocks`, but only groups of more than ``most`` rows are looked up, which
+    are few. Rows of other groups, single ones too, stay as one block."""
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+    sizes = kept(sizes.select(*keys, F.ceil(F.col("_n") / most).cast("int").alias("_blocks")), "large-groups")
+    return _dealt(rows.join(sizes, keys, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1))), row_id)
+
+
+def _dealt(rows: DataFrame, row_id: str) -> DataFrame:
+    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(row_id), F.col("_blocks")).cast("int"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     return dealt.withColumn("_x", F.least("_block", "_other")).withColumn("_y", F.greatest("_block", "_other")).drop("_blocks", "_other")
 
@@ -50,6 +65,32 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.R
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def map_whole_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """Run ``work`` on many groups at a time, which suits small ones. It gets their rows and
+    the number of each row's group; no group is cut."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            parts = [] if rest is None else [rest]
+            if batch is not None:
+                parts.append(pa.Table.from_batches([batch]))
+            if not parts:
+                return
+            table = pa.concat_tables(parts).combine_chunks()
+            change = np.zeros(table.num_rows, bool)
+            for k in keys:
+                values = table.column(k).to_numpy()
+                change[1:] |= values[1:] != values[:-1]
+            group = np.cumsum(change)
+            end = len(group) if batch is None else int(np.searchsorted(group, group[-1])) if len(group) else 0
+            if end:
+                yield from work(table.slice(0, end), group[:end]).to_batches()
+            rest = table.slice(end)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
 def spanning_links(ids: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> pa.RecordBatch | None:
     """Links (u, v) that connect what is connected by ``alike``, one for each row but the
     first of a component. ``alike(i, others)`` says which others are linked with row i; it

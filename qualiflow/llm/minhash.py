@@ -3,7 +3,8 @@
 Texts with equal sets are one class from the start. Bands of universal hash minima bring
 classes together that may be alike; signatures tell apart most that are not; what is left
 forms small candidate groups, in which whole sets decide. Groups yield only the links that
-connect them, never all pairs, and large ones are worked on in blocks.
+connect them, never all pairs. Large ones are worked on in blocks, across which only what is not
+yet connected is compared.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .groups import in_blocks, map_groups, spanning_links
+from .groups import group_components, spanning_links
 from .staging import kept, known_id, shown_id
-from .star_components import star_components
 from .textarrays import LOWER, binary_array, byte_arrays, mix, pair, slices, span_hashes, window_hashes, words
 
 SHINGLE = 5
@@ -151,16 +151,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     classes = kept(full.groupBy("set").agg(F.min("id").alias("id")), "classes")
     first = full.join(classes, ["set", "id"]).dropDuplicates(["set", "id"])
     banded = first.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("band")
-    together = banded.join(shared, "band").join(first.select("id", "signature"), "id")
-    links = map_groups(in_blocks(together, "band", "id", BLOCK_MEMBERS), ["band", "_x", "_y"], _signature_links(percent / 100), "u long, v long")
-    groups = star_components(links)
+    groups = group_components(banded, "band", BLOCK_MEMBERS, _signature_links(percent / 100), carried=first.select("id", "signature"))
     groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
     candidates = groups.select(F.col("node").alias("id"), F.col("component").alias("candidates")).join(classes, "id")
     sets = texts.join(candidates, "id").mapInArrow(_with_sets, "id long, candidates long, n long, shingles binary")
     sets = kept(sets, "shingle-sets")
-    confirmed = map_groups(in_blocks(sets, "candidates", "id", BLOCK_SHINGLES, F.col("n")), ["candidates", "_x", "_y"], _set_links(percent), "u long, v long")
-    components = star_components(confirmed)
+    components = group_components(sets, "candidates", BLOCK_SHINGLES, _set_links(percent), weight="n")
     found = classes.join(components, classes["id"] == components["node"], "left").select("set", F.coalesce("component", "id").alias("component"))
     out = sketches.select("id", "n", "set").join(found, "set", "left").withColumn("component", F.coalesce("component", "id"))
     return out.select(shown_id("id").alias("doc_id"), F.col("n").alias("n_shingles"), shown_id("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from qualiflow.llm.binary_codes import linked_vectors
+from qualiflow.llm.groups import group_components, spanning_links
 from qualiflow.llm.line_spread import remove_spread_lines
 from qualiflow.llm.minhash import near_duplicates
 from qualiflow.llm.repeated_strings import remove_repeated_strings
@@ -38,6 +39,26 @@ def test_star_components_of_paths_and_rings(spark):
     assert {tuple(r) for r in star_components(spark.createDataFrame(links, "u long, v long")).collect()} == want
 
 
+def nearby(group):
+    values = group.column("value").to_numpy()
+    return spanning_links(group.column("id").to_numpy(), lambda i, others: np.abs(values[others] - values[i]) <= 1)
+
+
+def test_large_groups_keep_every_link_between_components(spark):
+    # One group has a crowd, a chain that reaches it, a second crowd and scattered rows; one is small.
+    rng = np.random.default_rng(4)
+    values = np.concatenate([rng.uniform(0, 1, 600), np.arange(1, 16) * 0.99 + 1, rng.uniform(500, 501, 150), rng.uniform(100, 400, 150)])
+    data = [(1, int(i), float(v), 1 + int(i) % 3) for i, v in zip(rng.permutation(len(values)), values)]
+    data += [(2, 2000 + i, i * 0.7, 1) for i in range(10)] + [(3, 3000, 0.0, 1)]
+    links = [(a, b) for a, x in enumerate(data) for b, y in enumerate(data[:a]) if x[0] == y[0] and abs(x[2] - y[2]) <= 1]
+    root = components(len(data), links)
+    least = {r: min(data[i][1] for i in range(len(data)) if root[i] == r) for r in set(root)}
+    want = {(x[1], least[r]) for x, r in zip(data, root) if x[1] != least[r]}
+    members = spark.createDataFrame(data, "grp int, id long, value double, size int")
+    found = group_components(members.drop("value"), "grp", 40, nearby, weight="size", carried=members.select("id", "value"))
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def shingles(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -191,3 +212,14 @@ def test_linked_vectors_equal_brute_force(spark):
     root = components(len(vectors), zip(*np.nonzero(linked)))
     assert np.mean([found[i].component_id == root[i] for i in range(len(vectors))]) > 0.98
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_linked_vectors_in_a_crowd_of_several_blocks(spark):
+    # More near copies of one vector than a block holds, among unlike ones.
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(4400, 32))
+    vectors[:2000] = vectors[0] + rng.normal(size=(2000, 32)) * 0.01
+    data = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = {r.vec_id: r for r in linked_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    assert {(found[i].n_links, found[i].component_id) for i in range(2000)} == {(1999, 0)}
+    assert all(found[i].n_links == 0 for i in range(2000, 4400))

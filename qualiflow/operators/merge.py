@@ -82,5 +82,5 @@ class KeyedTable:
         # read and its number is skipped.
         listed = self._listed()
         nxt = self._version_path((listed[-1][0] if listed else 0) + 1)
-        latest_per_key(merged_input, self.key, self.order).write.mode("errorifexists").parquet(nxt)
+        latest_per_key(merged_input, self.key, self.order).write.mode("errorifexists").option("compression", "zstd").parquet(nxt)
         return self.spark.read.parquet(nxt)

@@ -215,3 +215,14 @@ def test_best_record_takes_each_detail_from_its_latest_valid_row(spark, data_roo
         r = got[policy]
         assert (r.driver_age, r.age_source) == details.get("age", (None, None, None))[1:]
         assert (r.premium, r.premium_source) == details.get("premium", (None, None, None))[1:]
+
+
+def test_differing_parts_are_found_without_a_shuffle_of_all_rows(spark):
+    a, b = (spark.range(50).select("id", (F.col("id") % n).alias("v")) for n in (7, 8))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = keyed_difference(a, b, "id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") >= 2

@@ -128,7 +128,7 @@ def apply_rule_change(spark: SparkSession, folder: str, run_time: datetime | str
     policy_store judge differently.
 
     The stores are the two outcome folders of one table. The new ones are written beside the
-    old, in one job, and count once their report is there; a failed job leaves the old ones.
+    old and count once their report is there; a failed job leaves the old ones.
     """
     before, after = _spec(spark, folder, "legacy_text"), _spec(spark, folder, "policy_store")
     root = new_folder(spark, "rule_change")
@@ -138,7 +138,9 @@ def apply_rule_change(spark: SparkSession, folder: str, run_time: datetime | str
     schema = policy_records(spark, folder).schema
     stored = [spark.read.schema(schema).parquet(f"{root}/old/{side}") for side in ("ok", "ko")]
     moved = recheck(*stored, after.rules)
-    moved.write.partitionBy(OUTCOME).parquet(root + "/new/rows")
+    # A folder for each outcome, as partitionBy makes them, but without sorting the rows first.
+    ok, ko = (moved.where(F.col(OUTCOME) == side).drop(OUTCOME) for side in ("OK", "KO"))
+    route_ok_ko(ok, ko, f"{root}/new/rows/{OUTCOME}=OK", f"{root}/new/rows/{OUTCOME}=KO", "parquet")
     write_report(quality_report(stored[0].unionByName(stored[1]), after.rules, run_time), root + "/new/report")
     return spark.read.schema(moved.schema).parquet(root + "/new/rows")
 

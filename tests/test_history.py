@@ -7,6 +7,7 @@ import pytest
 from qualiflow.operators.validate import recheck
 from qualiflow.plans import policy_sql as sql
 from qualiflow.plans import store_queries as st
+from qualiflow.sinks.writers import route_ok_ko
 from qualiflow.spec import Rule
 
 from .compare import assert_same
@@ -49,3 +50,11 @@ def test_a_rule_change_keeps_every_row(spark, data_root, name):
     rows = st.apply_rule_change(spark, folder)
     assert rows.count() == spark.read.parquet(f"{folder}/policy_records.parquet").count()
     assert rows.where("(outcome = 'OK') <> (size(validation_errors) = 0)").isEmpty()
+
+
+def test_rows_under_new_rules_are_written_without_a_sort(spark, data_root, monkeypatch):
+    # Rows sorted by outcome for one write would be held by a task; each outcome is a write of its own.
+    written = []
+    monkeypatch.setattr(st, "route_ok_ko", lambda ok, ko, *paths: written.append(paths[:2]) or route_ok_ko(ok, ko, *paths))
+    st.apply_rule_change(spark, os.path.join(data_root, "odd"))
+    assert [[p.rsplit("/", 1)[1] for p in paths] for paths in written] == [["ok", "ko"], ["outcome=OK", "outcome=KO"]]

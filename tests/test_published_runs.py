@@ -1,6 +1,8 @@
 """Published runs: what readers see after failures, and days that are loaded again."""
 
 import datetime
+import glob
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -41,3 +43,12 @@ def test_a_day_loaded_again_replaces_both_sides(spark, scratch):
     rows = store.newest(one, "day").collect()
     assert sorted((r["name"], r["outcome"]) for r in rows) == expected
     assert {r["day"] for r in rows} == {datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)}
+
+
+def test_published_rows_are_kept_small(spark, scratch):
+    store = PublishedRuns(spark, scratch + "/store")
+    # An ID for each row, as every run adds: hexadecimal digits that take half a byte each.
+    rows = spark.range(20_000).select(F.to_date(F.lit("2024-01-01")).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("name"), F.lit(1).alias("age"))
+    run = store.publish(prepare(rows, RULES, Flags(), "2024-01-01 00:00:00"))
+    files = glob.glob(store.folder("ok", run) + "/*.parquet")
+    assert files and sum(map(os.path.getsize, files)) < 20_000 * 48

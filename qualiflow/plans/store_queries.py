@@ -71,8 +71,10 @@ def reload_days(spark: SparkSession, folder: str, deliveries: Sequence[str], day
     spec = _spec(spark, folder, "policy_store")
     store = PublishedRuns(spark, new_folder(spark, "history"))
     for delivery in deliveries:
-        prepared = prepare(read_dataflow_source(spark, spec, delivery), spec.rules, spec.flags, FIXED_RUN_TIME)
-        store.publish(prepared, by=[day])
+        # Rows of a day are brought together while they are short, before they get their IDs.
+        source = read_dataflow_source(spark, spec, delivery).hint("rebalance", F.col(day))
+        prepared = prepare(source, spec.rules, spec.flags, FIXED_RUN_TIME)
+        store.publish(prepared, by=[day], gathered=True)
     return store.newest(prepared, day)
 
 

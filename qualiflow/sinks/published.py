@@ -41,14 +41,15 @@ class PublishedRuns:
         """Numbers of the runs that finished, oldest first."""
         return self._runs("complete")
 
-    def publish(self, prepared: Prepared, by: Sequence[str] = ()) -> int:
-        """Write a run, its report last, and make it visible; ``by`` partitions its rows."""
+    def publish(self, prepared: Prepared, by: Sequence[str] = (), gathered: bool = False) -> int:
+        """Write a run, its report last, and make it visible; ``by`` partitions its rows, which
+        are ``gathered`` if those of one folder are together already."""
         from ..plans.dataflow import write_prepared
 
         # Every run that began has a report folder, so a failed run's number isn't used again.
         run = max(self._runs("report"), default=0) + 1
         ok, ko, report = (self.folder(part, run) for part in ("ok", "ko", "report"))
-        write_prepared(self.spark, prepared, ok, ko, report, "parquet", by=by)
+        write_prepared(self.spark, prepared, ok, ko, report, "parquet", by=by, gathered=gathered)
         name = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder("complete", run))
         name.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(name, False).close()
         return run
@@ -74,4 +75,4 @@ class PublishedRuns:
         ko = self.rows("ko", prepared.ko.schema, runs).withColumn("outcome", F.lit("KO"))
         rows = ok.unionByName(ko, allowMissingColumns=True)
         last = rows.groupBy(by).agg(F.max(RUN).alias(RUN))
-        return rows.join(last, [by, RUN], "left_semi").drop(RUN)
+        return rows.join(F.broadcast(last), [by, RUN], "left_semi").drop(RUN)  # one row for each folder

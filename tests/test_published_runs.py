@@ -52,3 +52,16 @@ def test_published_rows_are_kept_small(spark, scratch):
     run = store.publish(prepare(rows, RULES, Flags(), "2024-01-01 00:00:00"))
     files = glob.glob(store.folder("ok", run) + "/*.parquet")
     assert files and sum(map(os.path.getsize, files)) < 20_000 * 48
+
+
+def test_history_is_read_without_a_shuffle_of_its_rows(spark, scratch):
+    store = PublishedRuns(spark, scratch + "/store")
+    run = _run(spark, [("2024-01-01", "a", 1), ("2024-01-01", "b", None)])
+    store.publish(run, by=["day"])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = store.newest(run, "day")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -93,6 +93,28 @@ def test_texts_one_error_apart(spark):
     assert sorted(got) == sorted((a, b) for a, b in combinations(texts, 2) if _near(a, b))
 
 
+def test_longer_texts_one_error_apart(spark):
+    # Texts made up for the test, some the same but for an error at any place, of lengths around every step.
+    rng = np.random.default_rng(8)
+    texts = {"".join(rng.choice(list("AB-"), n)) for n in range(1, 18) for _ in range(5)}
+    for t in sorted(texts):
+        i = int(rng.integers(0, len(t)))
+        texts |= {t[:i] + t[i + 1 :], t[:i] + "A" + t[i:], t[:i] + "C" + t[i + 1 :], t[:i] + t[i : i + 2][::-1] + t[i + 2 :]}
+    texts = sorted(texts - {""})
+    got = one_error_apart(spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "t string, i int"), "t", "i").collect()
+    at = {t: i for i, t in enumerate(texts)}
+    assert sorted(map(tuple, got)) == sorted((a, b, at[a], at[b]) for a, b in combinations(texts, 2) if _near(a, b))
+
+
+def test_a_text_is_shuffled_for_zones_not_for_places(spark, monkeypatch):
+    # Each of its 40 places used to be a row in a shuffle.
+    sent = []
+    texts = spark.createDataFrame([("AB-12" * 8,)], "t string")
+    monkeypatch.setattr(type(texts), "repartition", lambda df, *by: sent.append(df.count()) or df.coalesce(1))
+    one_error_apart(texts, "t").collect()
+    assert sent == [3]
+
+
 def test_near_plates_count_rows(spark, data_root):
     folder = os.path.join(data_root, "odd")
     plates = spark.read.parquet(folder + "/policy_records.parquet").selectExpr("upper(trim(plate_number)) p").where("p <> ''")

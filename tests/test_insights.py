@@ -13,6 +13,7 @@ from qualiflow.functions.text import calendar_date
 from qualiflow.operators.asof import as_of
 from qualiflow.operators.compare import keyed_difference
 from qualiflow.operators.cover import overlapping_periods
+from qualiflow.operators import dependencies
 from qualiflow.operators.dependencies import column_dependencies
 from qualiflow.operators.near_text import one_error_apart
 from qualiflow.operators.shifts import steady_stretches
@@ -134,6 +135,21 @@ def test_dependencies_with_exceptions(spark):
     assert got[(("zip",), "city")] == 3 and got[(("id",), None)] == 1 and got[(("zip",), "half")] == 0
 
 
+def test_dependencies_on_slices_of_groups(spark, monkeypatch):
+    # Rows made up for the test: a and b name each other, c has a few exceptions, and d with e names a row.
+    rows = [(i // 40, f"b{i // 40}", 0 if i in (5, 6) else i // 80, i % 100, i // 100) for i in range(4000)]
+    asked = []
+    measure = dependencies._exceptions
+    monkeypatch.setattr(dependencies, "SLICE_ROWS", 50)
+    monkeypatch.setattr(dependencies, "_exceptions", lambda r, c, s: asked.extend(c) or measure(r, c, s))
+    df = spark.createDataFrame(rows, "a int, b string, c int, d int, e int")
+    got = {(tuple(r[0]), r[1]): r[2] for r in column_dependencies(df).collect()}
+    assert got == _dependencies(rows, df.columns)
+    # What an identifying set determines follows, so it is never measured.
+    identifying = {s for s, d in got if d is None}
+    assert identifying and not [c for c in asked if c[1] is not None and tuple(df.columns[i] for i in c[0]) in identifying]
+
+
 def _dependencies(rows, names):
     rows, held = sorted(set(rows), key=str), {}
     for size in range(len(names) + 1):

@@ -268,3 +268,15 @@ def test_compacted_rows_read_back_as_written(spark, scratch):
     assert len([n for n in os.listdir(scratch + "/one") if not n.startswith(("_", "."))]) == 1
     back = spark.read.schema(df.schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(scratch + "/one")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_the_task_that_writes_one_file_reads_compressed_blocks(spark, scratch, monkeypatch):
+    df = spark.range(5000).selectExpr("id", "'a text that every line repeats' AS t").repartition(3)
+    dealt = []
+    deal = type(df).repartition
+    monkeypatch.setattr(type(df), "repartition", lambda d, *by: dealt.append(d) or deal(d, *by))
+    write_rows(df, scratch + "/four", "json", files=4)
+    assert len([n for n in os.listdir(scratch + "/four") if not n.startswith(("_", "."))]) == 4
+    assert spark.read.json(scratch + "/four").distinct().count() == 5000
+    sent = sum(len(r["block"]) for r in dealt[0].collect())
+    assert sent < 5000 * len('{"id":1000,"t":"a text that every line repeats"}') / 5

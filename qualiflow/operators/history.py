@@ -2,15 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from ..functions.text import broker_of
 from ..workspace import new_folder
 
-RANGE, BEFORE = "_range", "_before"
+# Executors need not have this package installed: the helper's code travels with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RANGE, BEFORE, LAST = "_range", "_before", "_last"
+
+
+def _with_previous(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row of a sorted partition with the row before it and whether it is the last."""
+
+    def paired(batch: pa.RecordBatch, before: pa.RecordBatch | None, ends: bool) -> pa.RecordBatch:
+        n = batch.num_rows
+        ahead = [pa.nulls(1, c.type) for c in batch.columns] if before is None else before.columns
+        shifted = [pa.concat_arrays([a, c.slice(0, n - 1)]) for a, c in zip(ahead, batch.columns)]
+        place = np.arange(n)
+        first, last = (place == 0) & (before is None), (place == n - 1) & ends
+        previous = pa.StructArray.from_arrays(shifted, names=batch.schema.names, mask=pa.array(first))
+        return pa.record_batch([*batch.columns, previous, pa.array(last)], names=[*batch.schema.names, "previous", LAST])
+
+    held = before = None
+    for batch in batches:
+        if batch.num_rows:
+            if held is not None:
+                yield paired(held, before, False)
+                before = held.slice(held.num_rows - 1)
+            held = batch
+    if held is not None:
+        yield paired(held, before, True)
 
 
 def version_changes(df: DataFrame, key: str, order: Sequence[str], details: Sequence[str]) -> DataFrame:
@@ -20,26 +51,26 @@ def version_changes(df: DataFrame, key: str, order: Sequence[str], details: Sequ
     the ``order`` columns of this one, and changed_fields. Rows without a key are left out.
 
     Rows are range-sorted by key and version, so a key that a third of all rows share is
-    spread over many tasks; the last row of each range is passed on to the next.
+    spread over many tasks; the last row of each range is passed on to the next. Only changes
+    and the ends of ranges are written.
     """
     rows = df.where(F.col(key).isNotNull()).select(key, *order)
+    schema = StructType()
+    for f in rows.schema:
+        schema.add(f.name, f.dataType)
+    paired = StructType(list(schema)).add("previous", schema).add(LAST, BooleanType())
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"previous.{c}")), F.lit(c)) for c in details]))
+    changes = (F.col(f"previous.{key}") == F.col(key)) & (F.size(changed) > 0)
     folder = new_folder(df.sparkSession, "versions")
-    # Ranges are drawn from a sample, so they are written once for both uses below.
-    rows.repartitionByRange(key, *order).withColumn(RANGE, F.spark_partition_id()).write.parquet(folder)
-    ranged = df.sparkSession.read.parquet(folder)
-    version = F.struct(key, *order)
-    last = ranged.groupBy(RANGE).agg(F.max(version).alias("_last"))
-    carried = last.select(RANGE, F.lag("_last").over(Window.orderBy(RANGE)).alias(BEFORE))
-    within = Window.partitionBy(RANGE).orderBy(key, *order)
-    paired = ranged.join(F.broadcast(carried), RANGE).withColumn(  # one row for each range
-        "previous", F.coalesce(F.lag(version).over(within), BEFORE)
-    )
-    changed = [F.when(~F.col(c).eqNullSafe(F.col(f"previous.{c}")), F.lit(c)) for c in details]
-    return (
-        paired.where(F.col(f"previous.{key}") == F.col(key))
-        .select(key, "previous", *order, F.array_compact(F.array(*changed)).alias("changed_fields"))
-        .where(F.size("changed_fields") > 0)
-    )
+    # Ranges are drawn from a sample, so what is needed of them is written once.
+    ranged = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order).mapInArrow(_with_previous, paired)
+    ends = ranged.where(F.col("previous").isNull() | F.col(LAST) | changes).withColumn(RANGE, F.spark_partition_id())
+    ends.write.option("compression", "zstd").parquet(folder)
+    kept = df.sparkSession.read.schema(ends.schema).parquet(folder)
+    last = kept.where(LAST).select(RANGE, F.struct(key, *order).alias(BEFORE))
+    carried = last.select(RANGE, F.lag(BEFORE).over(Window.orderBy(RANGE)).alias(BEFORE))
+    followed = kept.join(F.broadcast(carried), RANGE).withColumn("previous", F.coalesce("previous", BEFORE))  # one row for each range
+    return followed.where(changes).select(key, "previous", *order, changed.alias("changed_fields"))
 
 
 def delivery_gaps(df: DataFrame, sender: Column | None = None) -> DataFrame:

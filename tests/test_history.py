@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from qualiflow.operators.history import version_changes
 from qualiflow.operators.validate import recheck
 from qualiflow.plans import policy_sql as sql
 from qualiflow.plans import store_queries as st
@@ -21,6 +22,16 @@ def test_changes_between_versions(spark, data_root, name):
     assert_same(st.policy_change_audit(spark, folder), sql.POLICY_CHANGE_AUDIT_SQL, folder, ["policy_records"])
 
 
+def test_versions_are_followed_across_ranges(spark, monkeypatch):
+    # Versions made up for the test: 40 of one policy, in which x changes at every fifth, spread over ranges.
+    df = spark.createDataFrame([("p", i, i // 5) for i in range(40)] + [("q", 0, 0), (None, 1, 1)], "k string, t int, x int")
+    monkeypatch.setattr(type(df), "repartitionByRange", lambda d, *by, spread=type(df).repartitionByRange: spread(d, 7, *by))
+    shuffled = version_changes(df, "k", ["t", "x"], ["x"])
+    assert sorted((r.k, r.previous.t, r.t, r.changed_fields) for r in shuffled.collect()) == [("p", i - 1, i, ["x"]) for i in range(5, 40, 5)]
+    # Versions are compared where they were sorted, so they are not shuffled again by range.
+    assert "hashpartitioning(_range" not in shuffled._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_delivery_gaps(spark, data_root, name):
     folder = os.path.join(data_root, name)

@@ -43,9 +43,11 @@ def as_of(events: DataFrame, versions: DataFrame, key: Column, at: Column, value
     within = Window.partitionBy(RANGE, KEY).orderBy(AT, turn).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     handed_on = F.when(F.col(f"{BEFORE}.{KEY}") == F.col(KEY), F.col(f"{BEFORE}.{VERSION}"))
     answered = (
-        ranged.join(F.broadcast(carried), RANGE)  # one row for each range
-        .withColumn(found, F.greatest(F.max(VERSION).over(within), handed_on))
+        ranged.withColumn(found, F.max(VERSION).over(within))
         .where(F.col(EVENT).isNotNull())
+        # Joined after the window, so that its shuffle and sort don't repeat this in every row.
+        .join(F.broadcast(carried), RANGE)  # one row for each range
+        .withColumn(found, F.greatest(found, handed_on))
         .select(f"{EVENT}.*", found)
     )
     unknown = asked.where(F.col(KEY).isNull()).select(f"{EVENT}.*")

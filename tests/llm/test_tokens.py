@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -39,6 +40,21 @@ def test_pieces_encode_like_whole_texts(path):
         assert ids[at[i] : at[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_remembered_pieces_take_little_memory(path):
+    texts = [" ".join(f"w{i}" for i in range(start, 100_000, 2)) for start in (0, 1)]
+    texts.append(" ".join(texts))
+    PieceEncoder(path).encode(*byte_arrays(pa.array(texts)))  # fills what all encoders share
+    encoder = PieceEncoder(path)
+    tracemalloc.start()
+    for text in texts:
+        ids, _ = encoder.encode(*byte_arrays(pa.array([text])))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    del ids
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken < 75 * 100_000
+
+
 def test_hilbert_neighbours_differ_by_one_step():
     side = 8
     cells = np.stack(np.meshgrid(*[np.arange(side)] * 3, indexing="ij"), -1).reshape(-1, 3)

@@ -60,6 +60,29 @@ def test_versions_in_force(spark):
         assert sorted([(r.k, r.t, r.i, r.found and r.found.x) for r in got.collect()], key=key) == sorted(want, key=key)
 
 
+def test_follow_ups_look_up_rejected_policies_only(spark, monkeypatch):
+    # Rows made up for the test: repeated ones, ties, outer spaces and numbers that name no policy.
+    none = ("", "0000000000", None)
+    accepted = [("p1", "g", 3), ("p1 ", "f", 3), ("p1", "a", 1), ("p1", "a", 5), ("p3", "a", 4), ("p3", "a", 4), *[(p, "a", 4) for p in none]]
+    rejected = [(" p1", "k", 1), (" p1", "k", 1), ("p2", "k", 1), *[(p, "k", 2) for p in none]]
+    rows = [(*r, [], "OK") for r in accepted] + [(*r, ["bad"], "KO") for r in rejected]
+    df = spark.createDataFrame(rows, "policy_number string, feed_file string, day int, validation_errors array<string>, outcome string")
+    df = df.withColumn("landed_at", F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(day)")).drop("day")
+    looked_up = []
+
+    def spied(events, versions, *how, **options):
+        looked_up.extend(r["policy_number"] for r in versions.collect())
+        return as_of(events, versions, *how, **options)
+
+    monkeypatch.setattr(q, "run_dataflow_parquet", lambda *_: df)
+    monkeypatch.setattr(q, "policy_records", lambda *_: df)
+    monkeypatch.setattr(q, "as_of", spied)
+    got = q.follow_up_rejects(spark, "").collect()
+    found = sorted((str(r["policy_number"]), r["corrected_by"], r["corrected_at"] and r["corrected_at"].day, r["open_seconds"] // 86400) for r in got)
+    assert found == [("", None, None, 3), (" p1", "f", 4, 2), (" p1", "f", 4, 2), ("0000000000", None, None, 3), ("None", None, None, 3), ("p2", None, None, 4)]
+    assert set(looked_up) == {"p1"}
+
+
 def test_overlaps_of_a_plate_with_many_policies(spark, monkeypatch):
     monkeypatch.setattr("qualiflow.operators.cover.SHARE", 20)
     rng = np.random.default_rng(5)
